@@ -1,21 +1,33 @@
 """Index of the named queries: name -> (function of (spark, base_dir), reference SQL or None).
 
-The reference SQL is an independent statement of the same result for DuckDB over the same
-tables (registered as views under their names); the test suite compares the two.
+A query's reference SQL, where it has one, is the module constant ``<NAME>_SQL`` beside the
+query's function. It states the same result independently, for DuckDB over the same tables
+(registered as views under their names); the test suite compares the two.
 """
 
 from __future__ import annotations
 
-from netprism.plans import entropy
+from netprism.plans import entropy, profiles
+
+_MODULES = {
+    entropy: [
+        "in_degree_entropy", "out_degree_entropy", "in_degree_port_entropy", "out_degree_port_entropy",
+        "source_ratio_entropy", "byte_share_entropy", "egress_entropy_5min", "entropy_feature_table",
+        "segment_in_degree_entropy",
+    ],
+    profiles: [
+        "relationship_rollup", "watchlist_hits", "port_averages", "hour_of_day_profile",
+        "connection_counts", "describe_flows", "byte_quantiles_per_port", "byte_histogram",
+        "byte_density", "hourly_port_profile", "reconcile_counts", "relationship_count_of_counts",
+        "count_band_crosstab", "port_class_crosstab", "hour_by_port_class_pivot",
+        "firewall_port_group_report", "flows_outside_segments", "subnet_traffic", "sample_per_bucket",
+        "bytes_outlier_rescale", "flow_key_range_scan", "flow_term_search", "audit_sample",
+        "expand_host_ranges", "flows_by_port_export",
+    ],
+}
 
 QUERIES = {
-    "in_degree_entropy": (entropy.in_degree_entropy, entropy.IN_DEGREE_ENTROPY_SQL),
-    "out_degree_entropy": (entropy.out_degree_entropy, entropy.OUT_DEGREE_ENTROPY_SQL),
-    "in_degree_port_entropy": (entropy.in_degree_port_entropy, entropy.IN_DEGREE_PORT_ENTROPY_SQL),
-    "out_degree_port_entropy": (entropy.out_degree_port_entropy, entropy.OUT_DEGREE_PORT_ENTROPY_SQL),
-    "source_ratio_entropy": (entropy.source_ratio_entropy, entropy.SOURCE_RATIO_ENTROPY_SQL),
-    "byte_share_entropy": (entropy.byte_share_entropy, entropy.BYTE_SHARE_ENTROPY_SQL),
-    "egress_entropy_5min": (entropy.egress_entropy_5min, entropy.EGRESS_ENTROPY_5MIN_SQL),
-    "entropy_feature_table": (entropy.entropy_feature_table, entropy.ENTROPY_FEATURE_TABLE_SQL),
-    "segment_in_degree_entropy": (entropy.segment_in_degree_entropy, entropy.SEGMENT_IN_DEGREE_ENTROPY_SQL),
+    name: (getattr(module, name), getattr(module, f"{name.upper()}_SQL", None))
+    for module, names in _MODULES.items()
+    for name in names
 }
