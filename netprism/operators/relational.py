@@ -88,24 +88,27 @@ def union_distinct(first: DataFrame, *others: DataFrame) -> DataFrame:
     return union_all(first, *others).distinct()
 
 
-def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank") -> DataFrame:
+def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
+                total_col: str | None = None) -> DataFrame:
     """Dense 1..n rank over the whole frame without an unpartitioned window.
 
-    Rows are range-partitioned on the order, numbered within each partition, and shifted by the
-    running row count of the partitions before them. The per-partition counts are one small
-    aggregate (one row per partition), so nothing is collected besides those counts, and no
-    single task ever holds more than its range partition.
+    Rows are range-partitioned on the order and sorted within each partition; the position
+    inside a partition comes from ``monotonically_increasing_id`` (partition index in the high
+    bits, row position in the low bits). Each partition's starting offset is the running count of
+    the partitions before it: a small aggregate of one row per partition, broadcast back. No task
+    ever holds more than its own range partition. With ``total_col``, n is added as well.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    numbered = ordered.withColumn("_part", F.spark_partition_id())
-    w = Window.partitionBy("_part").orderBy(*order_cols)
-    numbered = numbered.withColumn("_local", F.row_number().over(w))
+    numbered = (ordered.withColumn("_id", F.monotonically_increasing_id())
+                .withColumn("_part", F.shiftright("_id", 33))
+                .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part"), 33) + 1))
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)),
-    ).select("_part", "_offset")
-    return (numbered.join(F.broadcast(offsets), "_part")
-            .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint"))
-            .drop("_part", "_local", "_offset"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+               .withColumn("_total", F.sum("_n").over(Window.partitionBy(F.lit(1))))
+               .select("_part", "_offset", "_total"))
+    out = (numbered.join(F.broadcast(offsets), "_part")
+           .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint")))
+    if total_col:
+        out = out.withColumn(total_col, F.col("_total").cast("bigint"))
+    return out.drop("_id", "_part", "_local", "_offset", "_total")

@@ -7,7 +7,7 @@ query's function. It states the same result independently, for DuckDB over the s
 
 from __future__ import annotations
 
-from netprism.plans import entropy, profiles
+from netprism.plans import alerts, deciles, entropy, profiles, series
 
 _MODULES = {
     entropy: [
@@ -24,6 +24,19 @@ _MODULES = {
         "bytes_outlier_rescale", "flow_key_range_scan", "flow_term_search", "audit_sample",
         "expand_host_ranges", "flows_by_port_export",
     ],
+    deciles: [
+        "destination_deciles", "destination_decile_profile", "top_destinations_per_bin",
+        "proxy_bin_hourly_series", "bin_activity_series",
+    ],
+    alerts: [
+        "relationship_baseline", "novelty_alerts", "alert_summary", "band_alerts", "alert_job",
+    ],
+    series: [
+        "hourly_port_series", "calendar_features", "seasonal_difference", "chronological_split",
+        "seasonal_decompose", "acf_pacf", "ar_fit", "ar_forecast", "walk_forward_forecast",
+        "forecast_errors", "residual_diagnostics", "normality_test", "proxy_hourly_series",
+        "entropy_components_correlation",
+    ],
 }
 
 QUERIES = {
