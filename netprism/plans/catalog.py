@@ -7,7 +7,7 @@ query's function. It states the same result independently, for DuckDB over the s
 
 from __future__ import annotations
 
-from netprism.plans import alerts, deciles, entropy, profiles, series
+from netprism.plans import alerts, clickstream, deciles, entropy, profiles, series, text
 
 _MODULES = {
     entropy: [
@@ -37,6 +37,13 @@ _MODULES = {
         "forecast_errors", "residual_diagnostics", "normality_test", "proxy_hourly_series",
         "entropy_components_correlation",
     ],
+    clickstream: [
+        "visitor_features", "single_hit_visitors", "visit_first_last_flags", "visitor_last_hit",
+    ],
+    text: [
+        "notes_ingest", "message_ingest", "notes_corpus", "notes_token_ratio", "notes_cancel_classifier",
+        "message_class_counts", "message_vocabulary", "message_term_counts", "spam_naive_bayes",
+    ],
 }
 
 QUERIES = {
