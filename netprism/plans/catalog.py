@@ -7,7 +7,7 @@ query's function. It states the same result independently, for DuckDB over the s
 
 from __future__ import annotations
 
-from netprism.plans import alerts, clickstream, deciles, entropy, profiles, series, text
+from netprism.plans import alerts, clickstream, deciles, entropy, models, profiles, series, text
 
 _MODULES = {
     entropy: [
@@ -44,6 +44,9 @@ _MODULES = {
         "notes_ingest", "message_ingest", "notes_corpus", "notes_token_ratio", "notes_cancel_classifier",
         "message_class_counts", "message_vocabulary", "message_term_counts", "spam_naive_bayes",
     ],
+    models: [
+        "visitor_order_forest", "visitor_tree_cv", "visitor_feature_importances", "spam_classifier_eval",
+    ],
 }
 
 QUERIES = {
