@@ -7,7 +7,7 @@ query's function. It states the same result independently, for DuckDB over the s
 
 from __future__ import annotations
 
-from netprism.plans import alerts, clickstream, deciles, entropy, models, profiles, series, text
+from netprism.plans import alerts, clickstream, deciles, entropy, graph, models, profiles, series, text
 
 _MODULES = {
     entropy: [
@@ -47,6 +47,9 @@ _MODULES = {
     models: [
         "visitor_order_forest", "visitor_tree_cv", "visitor_feature_importances", "spam_classifier_eval",
     ],
+    graph: [
+        "host_adjacency", "square_adjacency", "graph_summary", "host_components", "kcore_groups", "large_clique",
+    ],
 }
 
 QUERIES = {
