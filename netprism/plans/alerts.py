@@ -134,6 +134,14 @@ def band_predictions(series: DataFrame, keys: list[str], p: int = 3, train: int
                       (F.col("yhat") + F.col("_half")).alias("upper"))
 
 
+def band_model(spark: SparkSession, base_dir: str, p: int = 3, train: int = TRAIN_HOURS) -> DataFrame:
+    """The stored AR(p) band model of hourly distinct flows: ``series, coef, sigma2``."""
+    lagged = TS.add_lags(hourly_flow_series(spark, base_dir), ["series"], "t", "y", list(range(1, p + 1)))
+    fit = TS.ols_fit(lagged.where((F.col("t") > p) & (F.col("t") <= train)), ["series"], "y",
+                     [f"lag{i}" for i in range(1, p + 1)])
+    return fit.select("series", "coef", "sigma2")
+
+
 def band_alerts_from(preds: DataFrame) -> DataFrame:
     outside = (F.col("actual") < F.col("lower")) | (F.col("actual") > F.col("upper"))
     return preds.where(outside).select("hour", "actual", "yhat", "lower", "upper", F.lit(4).alias("level"))
