@@ -48,12 +48,16 @@ OLS_SCHEMA_FIELDS = [
 ]
 
 
-def _solve_rows(k: int):
+def _solve_rows(k: int, ridge: float = 0.0, intercept: bool = True):
+    penalty = np.eye(k) * ridge
+    if intercept and k:
+        penalty[0, 0] = 0.0
+
     def solve(batches):
         for pdf in batches:
             coefs, ses, s2s, rsss = [], [], [], []
             for xtx_flat, xty, yty, m in zip(pdf["_xtx"], pdf["_xty"], pdf["_yty"], pdf["m"]):
-                xtx = np.asarray(xtx_flat, dtype=float).reshape(k, k)
+                xtx = np.asarray(xtx_flat, dtype=float).reshape(k, k) + penalty
                 v = np.asarray(xty, dtype=float)
                 try:
                     if m < k or np.linalg.matrix_rank(xtx) < k:
@@ -82,11 +86,13 @@ def _solve_rows(k: int):
     return solve
 
 
-def ols_fit(df: DataFrame, keys: list[str], y: str, xcols: list[str], intercept: bool = True) -> DataFrame:
+def ols_fit(df: DataFrame, keys: list[str], y: str, xcols: list[str], intercept: bool = True,
+            ridge: float = 0.0) -> DataFrame:
     """Ordinary least squares of ``y`` on ``xcols`` per series; rows with any NULL are left out.
 
     Returns one row per series: ``coef`` and ``se`` arrays (constant first when ``intercept``),
     ``sigma2 = RSS/m``, ``rss`` and ``m`` (equations used). A singular system gives NULLs.
+    ``ridge`` adds an L2 penalty on every coefficient but the constant.
     """
     xs = ([F.lit(1.0)] if intercept else []) + [F.col(c).cast("double") for c in xcols]
     k = len(xs)
@@ -105,7 +111,7 @@ def ols_fit(df: DataFrame, keys: list[str], y: str, xcols: list[str], intercept:
                          F.array(*[F.col(f"_xy{i}") for i in range(k)]).alias("_xty"))
     key_fields = [f for f in packed.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + OLS_SCHEMA_FIELDS)
-    return packed.select(*keys, "_xtx", "_xty", "_yty", "m").mapInPandas(_solve_rows(k), schema)
+    return packed.select(*keys, "_xtx", "_xty", "_yty", "m").mapInPandas(_solve_rows(k, ridge, intercept), schema)
 
 
 def dot(coef: Column, xs: list[Column]) -> Column:
