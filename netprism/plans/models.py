@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -32,7 +33,9 @@ def visitor_design(spark: SparkSession, base_dir: str) -> DataFrame:
     assembled = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(
         feats.select("post_visid", F.col("order").cast("double").alias("label"),
                      *[F.col(c).cast("double").alias(c) for c in FEATURE_COLUMNS]))
-    return assembled.select("post_visid", "label", "features").withColumn("_test", split_flag(["post_visid"], SEED))
+    # Every model query fits on this table several times; it is one row per visitor.
+    return (assembled.select("post_visid", "label", "features")
+            .withColumn("_test", split_flag(["post_visid"], SEED)).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 def _forest(bootstrap: bool = True, strategy: str = "auto") -> RandomForestClassifier:
@@ -67,6 +70,7 @@ def train_visitor_forest(spark: SparkSession, base_dir: str, model_path: str) ->
 def visitor_tree_cv(spark: SparkSession, base_dir: str, folds: int = 3) -> DataFrame:
     """Stratified k-fold accuracy of a depth-30 decision tree; fold 0 holds the mean accuracy."""
     design = stratified_folds(visitor_design(spark, base_dir).drop("_test"), "label", ["post_visid"], folds, SEED)
+    design = design.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     for k in range(1, folds + 1):
         tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=SEED, labelCol="label", featuresCol="features")

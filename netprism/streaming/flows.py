@@ -126,7 +126,9 @@ class _ClosedHourStore:
 
     def add(self, batch: DataFrame, batch_id: int, columns: list[str]) -> None:
         b = batch.select(*columns).withColumn("hour", hour_floor("ts")).withColumn("hour_key", _hour_key("hour"))
-        b.write.mode("overwrite").partitionBy("hour_key").parquet(f"{self.flows}/batch={batch_id}")
+        # One file per hour partition of the batch (a micro-batch holds a few hours' worth of data).
+        b.repartition("hour_key").write.mode("overwrite").partitionBy("hour_key").parquet(
+            f"{self.flows}/batch={batch_id}")
         mark = b.agg(F.max("ts").alias("max_ts")).withColumn("batch", F.lit(batch_id))
         mark.write.mode("overwrite").parquet(f"{self.marks}/batch={batch_id}")
 
@@ -163,7 +165,7 @@ def _append_hours(df: DataFrame, path: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        (df.withColumn("hour_key", _hour_key("hour")).write.mode("overwrite")
+        (df.withColumn("hour_key", _hour_key("hour")).repartition("hour_key").write.mode("overwrite")
          .partitionBy("hour_key").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
