@@ -7,7 +7,8 @@ query's function. It states the same result independently, for DuckDB over the s
 
 from __future__ import annotations
 
-from netprism.plans import alerts, clickstream, deciles, entropy, forecasts, graph, ingest, models, profiles, series, text
+from netprism.plans import (alerts, clickstream, deciles, embeddings, entropy, forecasts, graph, ingest, models,
+                            profiles, series, text)
 
 _MODULES = {
     entropy: [
@@ -52,6 +53,7 @@ _MODULES = {
     ],
     ingest: ["flow_ingest", "proxy_ingest", "wire_event_ingest"],
     forecasts: ["arima_ma_forecast", "sarimax_entropy_forecast", "structural_forecast", "additive_forecast"],
+    embeddings: ["embedding_knn"],
 }
 
 QUERIES = {
