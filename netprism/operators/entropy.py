@@ -24,29 +24,37 @@ def normalised_entropy(total: Column, sum_xlogx: Column, k: Column) -> Column:
 
 
 def degree_entropy(df: DataFrame, bucket: str, node: str, peer: str,
-                   by: tuple[str, ...] = ()) -> DataFrame:
+                   by: tuple[str, ...] = (), carry: dict[str, Column] | None = None) -> DataFrame:
     """Entropy of the degree distribution in each bucket.
 
     The degree of ``node`` is its number of distinct ``peer`` values in the bucket (in-degree when
     the node is the destination and the peer the source). ``n_d`` nodes have degree d; N nodes,
-    K distinct degrees. Returns ``by + bucket, entropy, nodes, distinct_degrees, pairs``.
+    K distinct degrees. Returns ``by + bucket, entropy, nodes, distinct_degrees, pairs`` and, for
+    each ``carry`` name, the bucket sum of that expression over the input rows (so totals come out
+    of the same pass).
 
-    Plan: distinct (bucket, node, peer) then two partial-aggregated group-bys. The node with
-    the most traffic (a shared proxy) does not skew it: the distinct step hashes on the peer too,
-    and the per-node count combines map-side before its shuffle.
+    Plan: (bucket, node, peer) then two partial-aggregated group-bys. The node with the most
+    traffic (a shared proxy) does not skew it: the first step hashes on the peer too, and the
+    per-node count combines map-side before its shuffle.
     """
     keys = [*by, bucket]
-    edges = df.select(*keys, node, peer).where(F.col(node).isNotNull() & F.col(peer).isNotNull()).distinct()
-    degrees = edges.groupBy(*keys, node).agg(F.count(F.lit(1)).alias("degree"))
-    hist = degrees.groupBy(*keys, "degree").agg(F.count(F.lit(1)).alias("n_d"))
+    carry = carry or {}
+    base = df.where(F.col(node).isNotNull() & F.col(peer).isNotNull())
+    if carry:
+        edges = base.groupBy(*keys, node, peer).agg(*[F.sum(e).alias(n) for n, e in carry.items()])
+    else:
+        edges = base.select(*keys, node, peer).distinct()
+    sums = [F.sum(n).alias(n) for n in carry]
+    degrees = edges.groupBy(*keys, node).agg(F.count(F.lit(1)).alias("degree"), *sums)
+    hist = degrees.groupBy(*keys, "degree").agg(F.count(F.lit(1)).alias("n_d"), *sums)
     return (hist.groupBy(*keys)
             .agg(F.sum("n_d").alias("nodes"),
                  F.count(F.lit(1)).alias("distinct_degrees"),
                  F.sum(_xlogx(F.col("n_d").cast("double"))).alias("_sxl"),
-                 F.sum(F.col("degree") * F.col("n_d")).alias("pairs"))
+                 F.sum(F.col("degree") * F.col("n_d")).alias("pairs"), *sums)
             .withColumn("entropy", normalised_entropy(F.col("nodes").cast("double"), F.col("_sxl"),
                                                       F.col("distinct_degrees")))
-            .select(*keys, "entropy", "nodes", "distinct_degrees", "pairs"))
+            .select(*keys, "entropy", "nodes", "distinct_degrees", "pairs", *carry))
 
 
 def port_degree_entropy(df: DataFrame, bucket: str, host: str, host_port: str, peer: str,

@@ -6,6 +6,7 @@ All of them are compositions of DataFrame operations; none collects rows to the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -88,6 +89,19 @@ def union_distinct(first: DataFrame, *others: DataFrame) -> DataFrame:
     return union_all(first, *others).distinct()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several readers: a reliable checkpoint into the session's checkpoint
+    folder when one is configured, otherwise a memory-and-disk cache."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(folder)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
                 total_col: str | None = None) -> DataFrame:
     """Dense 1..n rank over the whole frame without an unpartitioned window.
@@ -98,7 +112,8 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
     the partitions before it: a small aggregate of one row per partition, broadcast back. No task
     ever holds more than its own range partition. With ``total_col``, n is added as well.
     """
-    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+    # The input is read twice (partition counts, then numbering): materialise it once.
+    ordered = materialize(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols))
     numbered = (ordered.withColumn("_id", F.monotonically_increasing_id())
                 .withColumn("_part", F.shiftright("_id", 33))
                 .withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part"), 33) + 1))

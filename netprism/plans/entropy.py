@@ -174,16 +174,19 @@ GROUP BY t.bucket, t.big_n, t.k
 
 
 def entropy_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hourly, per-protocol in-degree entropy with byte, flow and packet totals: the model features."""
+    """Hourly, per-protocol in-degree entropy with byte, flow and packet totals: the model features.
+
+    One pass over the distinct flows gives the entropy and the totals (the degree chain carries
+    the sums); distinct sources come from the landed rows, which copies cannot change.
+    """
     fl = flows(spark, base_dir)
-    ent = E.degree_entropy(fl, "hour", node="dst_addr", peer="src_addr", by=("proto",))
-    totals = (fl.groupBy("hour", "proto")
-              .agg(F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"),
-                   F.sum("flow_count").alias("flow_count"), F.count(F.lit(1)).alias("flows")))
-    sources = (fl.select("hour", "proto", "src_addr").distinct()
+    carry = {"bytes": F.col("bytes"), "packets": F.col("packets"), "flow_count": F.col("flow_count"),
+             "flows": F.lit(1).cast("bigint")}
+    ent = E.degree_entropy(fl, "hour", node="dst_addr", peer="src_addr", by=("proto",), carry=carry)
+    sources = (flows_with_hour(spark, base_dir).select("hour", "proto", "src_addr").distinct()
                .groupBy("hour", "proto").agg(F.count(F.lit(1)).alias("sources")))
-    # All three sides hold one row per (hour, proto).
-    return (totals.join(ent, ["hour", "proto"]).join(sources, ["hour", "proto"])
+    # Both sides hold one row per (hour, proto).
+    return (ent.join(sources, ["hour", "proto"])
             .select("hour", "proto", "entropy", "bytes", "packets", "flow_count", "flows",
                     F.col("nodes").alias("destinations"), "sources"))
 
@@ -217,10 +220,10 @@ def segment_in_degree_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
     segments = read_table(spark, base_dir, "host_segment")
     fl = flows_with_hour(spark, base_dir).select("flow_id", "hour", "src_addr", "dst_addr")
     per_site = join_ranges(fl, "dst_addr", segments, range_cols=("site",)).distinct()
-    ent = E.degree_entropy(per_site, "hour", node="dst_addr", peer="src_addr", by=("site",))
-    counts = per_site.groupBy("site", "hour").agg(F.count(F.lit(1)).alias("flows"))
-    return (ent.join(counts, ["site", "hour"])
-            .select("site", "hour", "entropy", F.col("nodes").alias("destinations"), "flows"))
+    # The degree chain carries the flow count, so the range join runs once.
+    ent = E.degree_entropy(per_site, "hour", node="dst_addr", peer="src_addr", by=("site",),
+                           carry={"flows": F.lit(1).cast("bigint")})
+    return ent.select("site", "hour", "entropy", F.col("nodes").alias("destinations"), "flows")
 
 
 SEGMENT_IN_DEGREE_ENTROPY_SQL = f"""
