@@ -127,3 +127,25 @@ def global_rank(df: DataFrame, order_cols: list[str], rank_col: str = "rank",
     if total_col:
         out = out.withColumn(total_col, F.col("_total").cast("bigint"))
     return out.drop("_id", "_part", "_local", "_offset", "_total")
+
+
+def join_by_position(left: DataFrame, right: DataFrame, keys: list[str], order_by: str,
+                     pos_col: str = "pos") -> DataFrame:
+    """Pair the i-th row of each series on the left with the i-th row of the same series on the
+    right (positions from ``order_by`` within ``keys``), as an equi-join on (keys, position)."""
+    w = Window.partitionBy(*keys).orderBy(order_by)
+    lp = left.withColumn(pos_col, F.row_number().over(w))
+    rp = right.withColumn(pos_col, F.row_number().over(w))
+    return lp.join(rp, [*keys, pos_col])
+
+
+def replace_outliers(df: DataFrame, col: str, lo: float, hi: float, value) -> DataFrame:
+    """Values strictly outside [lo, hi] become ``value``; only that column changes."""
+    c = F.col(col)
+    return df.withColumn(col, F.when((c < lo) | (c > hi), F.lit(value)).otherwise(c))
+
+
+def sample_fraction(df: DataFrame, fraction: float, id_cols: list[str], seed: int = 0) -> DataFrame:
+    """A repeatable fractional sample keyed on the ids: the same ids are drawn on any partitioning
+    and rerun (the row count is approximately ``fraction`` of the input)."""
+    return df.where(hash_fraction(seed, *id_cols) < fraction)
