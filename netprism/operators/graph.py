@@ -7,6 +7,7 @@ one round, not the whole loop.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         if not configured:
             return df
         sc.setCheckpointDir(configured)
-    return df.checkpoint(eager=True)
+    # Cached first, so writing the checkpoint does not compute the round a second time.
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
 
 
 def simple_undirected(edges: DataFrame, keys: list[str], src: str, dst: str) -> DataFrame:

@@ -98,7 +98,11 @@ def materialize(df: DataFrame) -> DataFrame:
     if folder:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(folder)
-        return df.checkpoint(eager=True)
+        # Cached first, so writing the checkpoint does not compute the input a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = df.checkpoint(eager=True)
+        df.unpersist()
+        return out
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

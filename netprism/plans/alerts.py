@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netprism.operators import timeseries as TS
-from netprism.operators.relational import broadcast_if_small
+from netprism.operators.relational import broadcast_if_small, materialize
 from netprism.plans.common import (SCORING_START, SPAN_HOURS, SPAN_START, TRAIN_HOURS, Z95, flows,
                                    flows_with_hour, ts_literal)
 
@@ -116,7 +116,7 @@ def hourly_flow_series(spark: SparkSession, base_dir: str) -> DataFrame:
     counts = (flows(spark, base_dir).groupBy("hour").agg(F.count(F.lit(1)).alias("y"))
               .withColumn("series", F.lit(0)))
     keys = spark.range(1).select(F.lit(0).alias("series"))
-    return TS.zero_filled(counts, ["series"], SPAN_START, SPAN_HOURS, key_values=keys)
+    return materialize(TS.zero_filled(counts, ["series"], SPAN_START, SPAN_HOURS, key_values=keys))
 
 
 def band_predictions(series: DataFrame, keys: list[str], p: int = 3, train: int = TRAIN_HOURS,

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from netprism.operators import forecasting as FC
 from netprism.operators import timeseries as TS
+from netprism.operators.relational import materialize
 from netprism.plans.common import SPAN_HOURS, SPAN_START, TRAIN_HOURS, Z95
 from netprism.plans.entropy import in_degree_entropy
 from netprism.plans.series import port_series, proxy_hourly_series
@@ -60,8 +61,8 @@ def arima_ma_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def entropy_series(spark: SparkSession, base_dir: str) -> DataFrame:
     ent = in_degree_entropy(spark, base_dir).select("hour", F.col("entropy").alias("y")).withColumn("series", F.lit(0))
     spine = TS.hour_spine(spark.range(1).select(F.lit(0).alias("series")), SPAN_START, SPAN_HOURS)
-    return (spine.join(ent, ["series", "hour"], "left")
-            .withColumn("y", F.coalesce("y", F.lit(0.0))))
+    return materialize(spine.join(ent, ["series", "hour"], "left")
+                       .withColumn("y", F.coalesce("y", F.lit(0.0))))
 
 
 def sarimax_entropy_forecast(spark: SparkSession, base_dir: str, p: int = 2, q: int = 1, big_p: int = 3,
@@ -138,7 +139,7 @@ def additive_forecast(spark: SparkSession, base_dir: str, log_scale: bool = Fals
     stands in for it after the training hours. Ridge least squares; yhat, 95% band, components."""
     ph = proxy_hourly_series(spark, base_dir)
     w = Window.partitionBy("protocol").orderBy("hour")
-    ph = ph.withColumn("t", F.row_number().over(w))
+    ph = materialize(ph.withColumn("t", F.row_number().over(w)))
     keys = ["protocol"]
     tt = F.col("t").cast("double") / SPAN_HOURS
     cps = [0.8 * TRAIN_HOURS / SPAN_HOURS * (i + 1) / (changepoints + 1) for i in range(changepoints)]

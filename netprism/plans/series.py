@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from netprism.functions.distributions import chi2_sf, normal_ppf_expr, t_two_sided_p
 from netprism.functions.time import hour_floor, weekday_sun0
 from netprism.operators import timeseries as TS
-from netprism.operators.relational import dedupe_by_key
+from netprism.operators.relational import dedupe_by_key, materialize
 from netprism.plans.common import MAIN_PORTS, SPAN_HOURS, SPAN_START, TRAIN_HOURS, Z95, flows, netflow
 from netprism.plans.entropy import in_degree_entropy
 from netprism.sources.tables import read_table
@@ -30,7 +30,8 @@ def port_series(spark: SparkSession, base_dir: str, ports: list[int] = MAIN_PORT
     """Distinct flows per main destination port and UTC hour, zero-filled; ``t`` is 1..hours."""
     counts = (flows(spark, base_dir).where(F.col("dst_port").isin(ports))
               .groupBy("dst_port", "hour").agg(F.count(F.lit(1)).alias("y")))
-    return TS.zero_filled(counts, ["dst_port"], SPAN_START, hours, key_values=_ports(spark, ports))
+    # A few series of a few hundred hours, read by several model branches: computed once.
+    return materialize(TS.zero_filled(counts, ["dst_port"], SPAN_START, hours, key_values=_ports(spark, ports)))
 
 
 def hourly_port_series(spark: SparkSession, base_dir: str, future: int = 24) -> DataFrame:

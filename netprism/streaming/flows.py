@@ -65,6 +65,8 @@ def stream_flow_ingest(spark: SparkSession, source_dir: str, table_dir: str, che
                        files_per_batch: int | None = None, available_now: bool = True):
     """Append each newly landed flow once to the flow table, partitioned by date and hour."""
     flows = with_partition_columns(typed_flows(unique_flows(flow_stream(spark, source_dir, files_per_batch))))
+    # One file per date and hour partition per micro-batch instead of one per task.
+    flows = flows.repartition("date", "hr")
     writer = (flows.writeStream.format("parquet").outputMode("append").partitionBy("date", "hr")
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now, table_dir)
