@@ -34,9 +34,8 @@ def zero_filled(counts: DataFrame, keys: list[str], start: str, hours: int, y: s
 def add_lags(df: DataFrame, keys: list[str], order: str, y: str, lags: list[int],
              prefix: str = "lag") -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(order)
-    for k in lags:
-        df = df.withColumn(f"{prefix}{k}", F.lag(y, k).over(w))
-    return df
+    # One projection for all lags: they share the window, so Spark sorts each series once.
+    return df.select("*", *[F.lag(y, k).over(w).alias(f"{prefix}{k}") for k in lags])
 
 
 OLS_SCHEMA_FIELDS = [
@@ -52,18 +51,27 @@ def _solve_rows(k: int, ridge: float = 0.0, intercept: bool = True):
     penalty = np.eye(k) * ridge
     if intercept and k:
         penalty[0, 0] = 0.0
+    # Sums arrive as [y'y, X'y (k), upper half of X'X row by row].
+    upper = np.triu_indices(k)
+    n_sums = 1 + k + len(upper[0])
 
     def solve(batches):
         for pdf in batches:
             coefs, ses, s2s, rsss = [], [], [], []
-            for xtx_flat, xty, yty, m in zip(pdf["_xtx"], pdf["_xty"], pdf["_yty"], pdf["m"]):
-                xtx = np.asarray(xtx_flat, dtype=float).reshape(k, k) + penalty
-                v = np.asarray(xty, dtype=float)
+            for sums, m in zip(pdf["_sums"], pdf["m"]):
                 try:
-                    if m < k or np.linalg.matrix_rank(xtx) < k:
+                    if m < k or sums is None or len(sums) != n_sums:
                         raise np.linalg.LinAlgError
-                    inv = np.linalg.inv(xtx)
+                    sums = np.asarray(sums, dtype=float)
+                    yty, v = sums[0], sums[1:k + 1]
+                    xtx = np.zeros((k, k))
+                    xtx[upper] = sums[k + 1:]
+                    xtx = xtx + np.triu(xtx, 1).T
+                    if np.linalg.matrix_rank(xtx + penalty) < k:
+                        raise np.linalg.LinAlgError
+                    inv = np.linalg.inv(xtx + penalty)
                     b = inv @ v
+                    # Residual sum of squares of the fitted coefficients, without the penalty term.
                     rss = float(yty - 2 * b @ v + b @ xtx @ b)
                     rss = max(rss, 0.0)
                     s2 = rss / m
@@ -77,7 +85,7 @@ def _solve_rows(k: int, ridge: float = 0.0, intercept: bool = True):
                     ses.append(None)
                     s2s.append(None)
                     rsss.append(None)
-            out = pdf.drop(columns=["_xtx", "_xty", "_yty"])
+            out = pdf.drop(columns=["_sums"])
             out["coef"] = coefs
             out["se"] = ses
             out["sigma2"] = s2s
@@ -93,25 +101,34 @@ def ols_fit(df: DataFrame, keys: list[str], y: str, xcols: list[str], intercept:
     Returns one row per series: ``coef`` and ``se`` arrays (constant first when ``intercept``),
     ``sigma2 = RSS/m``, ``rss`` and ``m`` (equations used). A singular system gives NULLs.
     ``ridge`` adds an L2 penalty on every coefficient but the constant.
+
+    y'y, X'y and the upper half of X'X are summed in Spark as ``(series, position, product)``
+    rows: each equation emits its products, a narrow partial aggregate per (series, position)
+    combines them map-side, and one short array per series (k² entries, whatever the data size)
+    reaches the solver. A single wide aggregate of k(k+1)/2 sums compiles slowly for large k,
+    and one SQL statement costs the driver one call into the JVM rather than hundreds. An
+    incomplete equation emits nothing (the generator gets NULL) instead of passing a filter on
+    every regressor, which would make the optimizer's constraint inference grow with k.
     """
     xs = ([F.lit(1.0)] if intercept else []) + [F.col(c).cast("double") for c in xcols]
     k = len(xs)
-    complete = df.where(F.col(y).isNotNull())
-    for c in xcols:
-        complete = complete.where(F.col(c).isNotNull())
-    yv = F.col(y).cast("double")
-    aggs = [F.count(F.lit(1)).alias("m"), F.sum(yv * yv).alias("_yty")]
-    for i in range(k):
-        aggs.append(F.sum(xs[i] * yv).alias(f"_xy{i}"))
-        for j in range(i, k):
-            aggs.append(F.sum(xs[i] * xs[j]).alias(f"_xx{i}_{j}"))
-    sums = complete.groupBy(*keys).agg(*aggs)
-    flat = [F.col(f"_xx{min(i, j)}_{max(i, j)}") for i in range(k) for j in range(k)]
-    packed = sums.select(*keys, "m", "_yty", F.array(*flat).alias("_xtx"),
-                         F.array(*[F.col(f"_xy{i}") for i in range(k)]).alias("_xty"))
+    prepared = df.select(*keys, F.col(y).cast("double").alias("_y"), *[x.alias(f"_x{i}") for i, x in enumerate(xs)])
+    products = (["_y * _y"] + [f"_x{i} * _y" for i in range(k)]
+                + [f"_x{i} * _x{j}" for i in range(k) for j in range(i, k)])
+    complete = " AND ".join(["_y IS NOT NULL"] + [f"_x{i} IS NOT NULL" for i in range(k)])
+    key_list = ", ".join(f"`{c}`" for c in keys)
+    key_prefix = key_list + ", " if keys else ""
+    statement = f"""
+        WITH p AS (SELECT {key_prefix}posexplode(if({complete}, array({", ".join(products)}), NULL)) AS (_pos, _v)
+                   FROM {{src}}),
+        s AS (SELECT {key_prefix}_pos, sum(_v) AS _v, count(1) AS m FROM p GROUP BY {key_prefix}_pos)
+        SELECT {key_prefix}transform(array_sort(collect_list(struct(_pos, _v))), e -> e._v) AS _sums,
+               coalesce(max(m), 0) AS m
+        FROM s {"GROUP BY " + key_list if keys else ""}"""
+    packed = df.sparkSession.sql(statement, src=prepared)
     key_fields = [f for f in packed.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + OLS_SCHEMA_FIELDS)
-    return packed.select(*keys, "_xtx", "_xty", "_yty", "m").mapInPandas(_solve_rows(k, ridge, intercept), schema)
+    return packed.mapInPandas(_solve_rows(k, ridge, intercept), schema)
 
 
 def dot(coef: Column, xs: list[Column]) -> Column:
