@@ -7,27 +7,16 @@ one round, not the whole loop.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from netprism.operators.relational import materialize
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder when one is configured.
 
-    Without a configured folder the frame is returned as is (the plan keeps its lineage).
-    """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        configured = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not configured:
-            return df
-        sc.setCheckpointDir(configured)
-    # Cached first, so writing the checkpoint does not compute the round a second time.
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise one round: a checkpoint in the session's checkpoint folder when one is
+    configured, otherwise a memory-and-disk cache, so later rounds never replay earlier ones."""
+    return materialize(df)
 
 
 def simple_undirected(edges: DataFrame, keys: list[str], src: str, dst: str) -> DataFrame:
@@ -54,16 +43,17 @@ def connected_components(edges: DataFrame, keys: list[str], max_rounds: int = 10
         neigh = (directed.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "_lu"), [*keys, "u"])
                  .groupBy(*keys, "v").agg(F.min("_lu").alias("_ln")))
         step = (labels.join(neigh, [*keys, "v"], "left")
-                .select(*keys, "v", F.least("label", F.coalesce("_ln", "label")).alias("label")))
+                .select(*keys, "v", F.col("label").alias("_old"),
+                        F.least("label", F.coalesce("_ln", "label")).alias("label")))
         # Pointer jumping: adopt the label of the current label.
         jump = step.alias("s").join(step.alias("t"), [F.col(f"s.{k}") == F.col(f"t.{k}") for k in keys]
                                     + [F.col("s.label") == F.col("t.v")], "left")
         new = cut_lineage(jump.select(*[F.col(f"s.{k}").alias(k) for k in keys], F.col("s.v").alias("v"),
                                       F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                                      .alias("label")))
-        changed = (new.alias("n").join(labels.alias("o"), [*keys, "v"])
-                   .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = new
+                                      .alias("label"), F.col("s._old").alias("_old")))
+        # The round's previous label travels with it, so the stop test reads only the new table.
+        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = new.drop("_old")
         if changed == 0:
             break
     return labels.select(*keys, F.col("v").alias("host"), F.col("label").alias("component"))
@@ -72,14 +62,18 @@ def connected_components(edges: DataFrame, keys: list[str], max_rounds: int = 10
 def k_core(edges: DataFrame, keys: list[str], k: int, max_rounds: int = 1000) -> DataFrame:
     """Edges of the k-core: repeatedly drop vertices with fewer than ``k`` distinct neighbours."""
     current = cut_lineage(edges.select(*keys, "a", "b"))
+    size = current.count()
     for _ in range(max_rounds):
         deg = both_directions(current, keys).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("d"))
         weak = deg.where(F.col("d") < k).select(*keys, "v")
-        if weak.limit(1).count() == 0:
+        keep = cut_lineage(current.join(weak.withColumnRenamed("v", "a"), [*keys, "a"], "left_anti")
+                           .join(weak.withColumnRenamed("v", "b"), [*keys, "b"], "left_anti"))
+        # Counting the materialised round is cheap; an unchanged edge count means nothing was peeled.
+        kept = keep.count()
+        current = keep
+        if kept == size:
             break
-        keep = (current.join(weak.withColumnRenamed("v", "a"), [*keys, "a"], "left_anti")
-                .join(weak.withColumnRenamed("v", "b"), [*keys, "b"], "left_anti"))
-        current = cut_lineage(keep)
+        size = kept
     return current
 
 
