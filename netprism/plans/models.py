@@ -39,8 +39,10 @@ def visitor_design(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _forest(bootstrap: bool = True, strategy: str = "auto") -> RandomForestClassifier:
+    # Deep trees: cached node ids spare every pass from routing each row down from the root.
     return RandomForestClassifier(numTrees=FOREST_TREES, maxDepth=FOREST_DEPTH, seed=SEED, bootstrap=bootstrap,
-                                  featureSubsetStrategy=strategy, labelCol="label", featuresCol="features")
+                                  featureSubsetStrategy=strategy, labelCol="label", featuresCol="features",
+                                  cacheNodeIds=True)
 
 
 def _scored(model, test: DataFrame) -> DataFrame:
@@ -73,7 +75,8 @@ def visitor_tree_cv(spark: SparkSession, base_dir: str, folds: int = 3) -> DataF
     design = design.persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
     for k in range(1, folds + 1):
-        tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=SEED, labelCol="label", featuresCol="features")
+        tree = DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=SEED, labelCol="label", featuresCol="features",
+                                      cacheNodeIds=True)
         model = tree.fit(design.where(F.col("fold") != k))
         part = model.transform(design.where(F.col("fold") == k))
         rows.append(part.agg(F.lit(k).alias("fold"), F.count(F.lit(1)).alias("rows"),
