@@ -9,17 +9,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_IPV4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
-
-
 def ipv4_to_long(col: Column | str) -> Column:
-    """Dotted IPv4 text to ``a*2^24 + b*2^16 + c*2^8 + d``; NULL when it is not an address."""
+    """Dotted IPv4 text to ``a*2^24 + b*2^16 + c*2^8 + d``; NULL when it is not an address.
+
+    An address is four dot-separated octets of one to three ASCII digits, each at most 255,
+    after trimming blanks. The text is split once on the literal dot and each octet is checked
+    with plain string functions: no regular expression runs per row, which matters on the
+    largest table, where this expression feeds every range join.
+    """
     text = F.trim(F.col(col) if isinstance(col, str) else col)
-    octets = [F.regexp_extract(text, _IPV4, i).try_cast("bigint") for i in range(1, 5)]
-    valid = text.rlike(_IPV4)
+    parts = F.split(text, r"\.", -1)
+    octets = [F.get(parts, i) for i in range(4)]
+    valid = F.size(parts) == 4
     for o in octets:
-        valid = valid & (o <= 255)
-    value = (octets[0] * 16777216 + octets[1] * 65536 + octets[2] * 256 + octets[3])
+        valid = (valid & F.length(o).between(1, 3) & (F.translate(o, "0123456789", "") == "")
+                 & (o.try_cast("bigint") <= 255))
+    nums = [o.try_cast("bigint") for o in octets]
+    value = nums[0] * 16777216 + nums[1] * 65536 + nums[2] * 256 + nums[3]
     return F.when(valid, value)
 
 

@@ -143,3 +143,17 @@ def test_range_scan_pushes_filters_and_entropy_stays_on_jvm(spark, sf_dir):
     assert "PushedFilters" in scan and "flow_id" in scan
     plan = entropy.in_degree_entropy(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ipv4_to_long_accepts_only_dotted_octets(spark):
+    from netprism.functions.addr import ipv4_to_long
+
+    # Made-up address strings, valid and malformed, for the test.
+    cases = [("10.0.0.1", 167772161), (" 10.0.0.1 ", 167772161), ("001.002.003.004", 16909060),
+             ("255.255.255.255", 4294967295), ("0.0.0.0", 0), ("256.1.1.1", None), ("1.2.3", None),
+             ("1.2.3.4.5", None), ("10..0.1", None), ("10.0.0.", None), ("+1.2.3.4", None),
+             ("1e1.2.3.4", None), ("0001.2.3.4", None), ("a.b.c.d", None), ("1 .2.3.4", None),
+             ("", None), (None, None)]
+    df = spark.createDataFrame([(a,) for a, _ in cases], "a string")
+    got = [r.n for r in df.select(ipv4_to_long("a").alias("n")).collect()]
+    assert got == [n for _, n in cases]
