@@ -1,7 +1,7 @@
 """Relational building blocks: deduplication, checked broadcasts, repeatable sampling, top-k, ranks.
 
 All of them are compositions of DataFrame operations; none collects rows to the driver except
-``broadcast_if_small``, which only counts the candidate side.
+``broadcast_if_small``, which only counts and measures the candidate side.
 """
 
 from __future__ import annotations
@@ -9,9 +9,12 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Largest row count a join side may have to be broadcast to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
+#: Largest measured data size a broadcast side may hold.
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def dedupe_by_key(df: DataFrame, keys: list[str] | str) -> DataFrame:
@@ -22,14 +25,37 @@ def dedupe_by_key(df: DataFrame, keys: list[str] | str) -> DataFrame:
     return df.dropDuplicates([keys] if isinstance(keys, str) else list(keys))
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unmarked and the join falls back to a shuffle
-    (sort-merge, with adaptive skew splitting).
+def _row_bytes(df: DataFrame) -> Column:
+    """Bytes one row takes: text and binary by their length, nested values by their JSON text,
+    fixed-width values 8 bytes each."""
+    terms = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            terms.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            terms.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            terms.append(F.lit(8))
+    out = F.lit(0)
+    for t in terms:
+        out = out + t
+    return out.cast("bigint")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows and
+    ``max_bytes`` bytes of data.
+
+    One job reads at most ``max_rows + 1`` rows and measures them. Beyond either bound the frame
+    is returned unmarked and the join falls back to a shuffle (sort-merge, with adaptive skew
+    splitting).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = (df.limit(max_rows + 1)
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(_row_bytes(df)).alias("b")).first())
+    n, b = size["n"], size["b"] or 0
+    return F.broadcast(df) if n <= max_rows and b <= max_bytes else df
 
 
 def dedupe_keep_last(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:

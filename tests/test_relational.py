@@ -57,3 +57,18 @@ def test_sql_and_json(spark):
     assert sorted((r.id, r.a, r.tags) for r in flat.collect()) == [(1, 2, "x"), (1, 2, "y"), (2, 5, None)]
     out = sql_over_frames(spark, "SELECT sum(a) AS s FROM {t} WHERE a > :lo", args={"lo": 1}, t=flat)
     assert out.first().s == 9
+
+
+def test_broadcast_if_small_checks_rows_and_bytes(spark):
+    from netprism.operators.relational import broadcast_if_small
+
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(10)], "k int, s string")
+
+    def hinted(d):
+        return "broadcast" in d._jdf.queryExecution().logical().toString().lower()
+
+    assert hinted(broadcast_if_small(df))
+    # Ten rows of 8 + 100 bytes exceed a 500-byte bound; five rows is below the row count.
+    assert not hinted(broadcast_if_small(df, max_bytes=500))
+    assert hinted(broadcast_if_small(df, max_bytes=2000))
+    assert not hinted(broadcast_if_small(df, max_rows=5))
