@@ -130,7 +130,8 @@ def exchange_classes(pairs: np.ndarray, classes: int, sweeps: int = 8) -> np.nda
             gain = ((after_row - plain).sum(1) - (after_row - plain)[diagonal, diagonal]
                     + (after_col - plain).sum(0) - (after_col - plain)[diagonal, diagonal]
                     + _xlogx(both + right + left + own) - _xlogx(both))
-            for total, more in ((joint.sum(1), right.sum() + own), (joint.sum(0), left.sum() + own)):
+            # The other symbols' transitions to and from this one count for their own classes in any case.
+            for total, more in ((joint.sum(1) + left, right.sum() + own), (joint.sum(0) + right, left.sum() + own)):
                 gain -= _xlogx(total + more) - _xlogx(total)
             new = int(np.argmax(gain)) if gain.max() > gain[old] + 1e-6 else old
             joint[new] += right

@@ -19,14 +19,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netprism.llm.common import documents
+from netprism.llm.common import documents, map_batches
 
 MARK = "▁"
-#: Units and piece pairs a process remembers.
-_UNITS, _PAIRS = 400_000, 1_000_000
+#: Units and piece pairs a process remembers, and documents it encodes at once.
+_UNITS, _PAIRS, _DOCS_AT_ONCE = 250_000, 500_000, 500
 #: Fields of the model file: its normaliser, and there the rule table and the four switches.
 _NORMALISER, _RULES, _PREFIX, _SQUEEZE, _ESCAPE = 3, 2, 3, 4, 5
 
@@ -76,8 +76,8 @@ class PieceTransducer:
         self._piece_id = {model.id_to_piece(i): i for i in plain}
         self._score = {model.id_to_piece(i): model.get_score(i) for i in plain}
         self._byte_id = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        # Every beginning of a piece, and whether it is a piece itself.
-        self._arcs = {p[:n]: False for p in self._piece_id for n in range(1, len(p))} | dict.fromkeys(self._piece_id, True)
+        # Every beginning of a piece: its id if it is a piece itself, or 0.
+        self._arcs = {p[:n]: 0 for p in self._piece_id for n in range(1, len(p))} | self._piece_id
         # What an arc writes, by its piece or its byte.
         self._written = {x: i.to_bytes(4, "little") for x, i in (self._piece_id | self._byte_id).items()}
         self._text_of = [b""] * len(ids)
@@ -91,7 +91,7 @@ class PieceTransducer:
         if any(len(self._unit.findall(p)) > 1 for p in self._piece_id):
             raise ValueError("a piece reaches over the end of a unit")
         self._known: dict[str, bytes] = {}
-        self._finite: dict[tuple[str, str], bool] = {}
+        self._finite: dict[int, bool] = {}
         self._merges: dict[str, list[tuple[float, str, str]]] = {}
 
     def _history(self, piece: str) -> list[tuple[float, str, str]]:
@@ -110,19 +110,16 @@ class PieceTransducer:
 
     def _follows(self, left: str, right: str) -> bool:
         """Whether the arc of ``right`` after ``left`` has weight 0: merging both never joins their edges."""
-        if len(self._finite) > _PAIRS:
-            self._finite.clear()
         left_steps, right_steps = iter(self._history(left)), iter(self._history(right))
         last, first, end = left[-1], right[0], (-math.inf, "", "")
         left_next, right_next = next(left_steps, end), next(right_steps, end)
         while True:
             joined = self._score.get(last + first)
-            finite = joined is None or joined <= left_next[0] or joined < right_next[0]
-            if not finite or left_next is end and right_next is end:
+            if joined is not None and joined > left_next[0] and joined >= right_next[0]:
+                return False
+            if left_next is end and right_next is end:
                 # A piece that merging does not lead to has no arcs.
-                finite = finite and last == left and first == right
-                self._finite[left, right] = finite
-                return finite
+                return last == left and first == right
             if left_next[0] >= right_next[0]:
                 last, left_next = left_next[2], next(left_steps, end)
             else:
@@ -136,19 +133,25 @@ class PieceTransducer:
         """
         size = len(unit)
         last: list[str | None] = [None] * (size + 1)
+        code = [0] * (size + 1)
         finite, arcs = self._finite, self._arcs
-        before = ""
+        if len(finite) > _PAIRS:
+            finite.clear()
         for start in range(size):
+            before = code[start] << 21
             for end in range(start + 1, size + 1):
                 piece = unit[start:end]
-                whole = arcs.get(piece)
-                if last[end] is None and (whole or end == start + 1):
-                    if not start or (f if (f := finite.get((before, piece))) is not None else self._follows(before, piece)):
-                        last[end] = piece
-                if whole is None:
+                arc = arcs.get(piece)
+                if last[end] is None and (arc or end == start + 1):
+                    number = arc or len(self._text_of) + ord(piece)
+                    follows = not start or finite.get(before | number)
+                    if follows is None:
+                        follows = finite[before | number] = self._follows(last[start], piece)
+                    if follows:
+                        last[end], code[end] = piece, number
+                if arc is None:
                     break
-            before = last[start + 1]
-        path, end = [], len(unit)
+        path, end = [], size
         while end:
             path.append(last[end])
             end -= len(last[end])
@@ -183,31 +186,29 @@ def transducer(model_file: str) -> PieceTransducer:
     return PieceTransducer(model_file)
 
 
-def encode_column(text: Column, model_file: str) -> Column:
-    """``ids array<int>, lossless boolean`` of a text: its ids, and whether decoding them gives it back.
+def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
+    """``doc_id, n_pieces, ids, lossless`` for every row of ``docs``, in any order.
 
-    A NULL text counts as empty. Only a text that holds the white-space mark itself is not lossless.
+    ``lossless`` tells whether decoding the ids gives the text back; only a text that holds the white-space
+    mark itself does not come back. A NULL text counts as empty.
     """
 
-    @F.arrow_udf("struct<ids: array<int>, lossless: boolean>")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batch: pa.RecordBatch):
         model = transducer(model_file)
-        parts, same = [], []
-        for t in texts.to_pylist():
-            parts.append(model.encode(t or ""))
-            same.append(model.decode(parts[-1]) == (t or ""))
-        offsets = np.append(0, np.cumsum([len(p) for p in parts])).astype(np.int32)
-        values = np.concatenate([np.zeros(0, "<u4"), *parts]).astype(np.int32)
-        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(same, pa.bool_())],
-                                          ["ids", "lossless"])
-
-    return encode(text)
-
-
-def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id, n_pieces, ids, lossless`` for every row of ``docs``, in any order."""
-    return docs.select("doc_id", encode_column(F.col("text"), model_file).alias("e")).select(
-        "doc_id", F.size("e.ids").alias("n_pieces"), "e.ids", "e.lossless")
+        for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
+            part = batch.slice(at, _DOCS_AT_ONCE)
+            texts = [t or "" for t in part.column(1).to_pylist()]
+            ids = [model.encode(t) for t in texts]
+            sizes = np.array([len(i) for i in ids])
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                             pa.array(np.concatenate(ids).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(sizes, pa.int32()), lists,
+                 pa.array([model.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_())],
+                ["doc_id", "n_pieces", "ids", "lossless"])
+
+    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), encode,
+                       "doc_id long, n_pieces int, ids array<int>, lossless boolean")
 
 
 def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Secrets in texts: candidates by shape, false positives removed by a random forest.
 
 Anything that looks like a key, token or password is a finding: a long run of key characters with a digit,
-or a value assigned to a credential's name. Most findings are harmless numbers, links and identifiers. A
+a key in an issuer's format, or a value assigned to a credential's name. Most findings are harmless numbers, links and identifiers. A
 random forest tells them apart by the length of the value, how it moves between kinds of characters, how
 much of it dictionary words cover, the path it stands in, and the words beside it.
 
@@ -90,7 +90,7 @@ def find_values(text: str) -> list[tuple[int, int]]:
         group = "given" if m["given"] else "run"
         value = m[group]
         named = group == "given" and any(w in m["name"].lower() for w in CREDENTIAL_WORDS)
-        if named or (len(value) >= 14 and any(c.isdigit() for c in value)):
+        if named or ISSUED.fullmatch(value) or (len(value) >= 14 and any(c.isdigit() for c in value)):
             found.append(m.span(group))
     return found
 
