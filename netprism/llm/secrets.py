@@ -1,12 +1,12 @@
 """Secrets in texts: candidates by shape, false positives removed by a random forest.
 
 Anything that looks like a key, token or password is a finding: a long run of key characters with a digit,
-a key in an issuer's format, or a value assigned to a credential's name. Most findings are harmless numbers, links and identifiers. A
-random forest tells them apart by the length of the value, how it moves between kinds of characters, how
-much of it dictionary words cover, the path it stands in, and the words beside it.
+a key in an issuer's format, or a value assigned to a credential's name. Most findings are harmless
+numbers, links and identifiers. A random forest tells them apart by the length of the value, how it moves
+between kinds of characters, how much of it dictionary words cover, the path it stands in, and the words
+beside it.
 
-The forest learns from labelled findings. Where nobody has labelled any, ``label_findings`` labels the
-clear cases: keys in an issuer's fixed format and random values assigned to a credential's name are
+The forest learns from labelled findings. The clear cases among the findings get their label by rule: keys in an issuer's fixed format and random values assigned to a credential's name are
 secrets; card and phone numbers, addresses, links and dates are not.
 """
 
@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netprism.llm.common import documents, index_words, map_batches, spare_name, word_hashes
+from netprism.llm.common import documents, index_words, map_batches, spare_name
 from netprism.operators.relational import materialize
 
 #: Findings used for training at most, and words in the dictionary.
@@ -112,7 +112,7 @@ def common_words(docs: DataFrame, n: int = DICTIONARY_WORDS) -> frozenset[str]:
 def find_secrets(docs: DataFrame, words: frozenset[str]) -> DataFrame:
     """``doc_id, text_hash, start, end, value, label, features`` for every finding in ``docs``.
 
-    ``start`` and ``end`` count characters; ``label`` is that of ``label_findings``' clear cases or NULL.
+    ``start`` and ``end`` count characters; ``label`` is 1 or 0 for a clear case and else NULL.
     """
 
     def scan(batch: pa.RecordBatch):
