@@ -14,3 +14,17 @@ def word_tokens(col: Column | str) -> Column:
     """Lower-cased maximal runs of two or more word characters, as an array in text order."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_extract_all(F.lower(c), F.lit(f"({TOKEN_PATTERN})"), 1)
+
+
+#: Leading and trailing white space, Unicode-aware.
+EDGE_SPACE = r"(?U)^\s+|\s+$"
+
+
+def strip_text(col: str) -> Column:
+    return F.regexp_replace(F.col(col), EDGE_SPACE, "")
+
+
+def digits_long(col: str) -> Column:
+    """Text to a long where it is one or more ASCII digits within white space; else NULL."""
+    t = strip_text(col)
+    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))

@@ -32,10 +32,6 @@ def weekday_sun0(col: Column | str) -> Column:
     return (F.dayofweek(_c(col)) - 1).cast("int")
 
 
-def shift_time(col: Column | str, hours: int = 0, minutes: int = 0, seconds: int = 0) -> Column:
-    return _c(col) + F.make_dt_interval(F.lit(0), F.lit(hours), F.lit(minutes), F.lit(seconds))
-
-
 def from_epoch_ms(col: Column | str) -> Column:
     """Epoch milliseconds to a zone-less UTC timestamp, kept to the millisecond."""
     return F.timestamp_millis(_c(col)).cast("timestamp_ntz")

@@ -1,6 +1,6 @@
 """Host graphs as edge tables ``(graph keys..., a, b)``, processed for every graph (day) at once.
 
-Iterative algorithms run a bounded number of join/aggregate rounds and cut lineage after each
+Iterative algorithms run join/aggregate rounds until nothing changes and cut lineage after each
 round with ``checkpoint()`` into the session's checkpoint folder, so a lost executor recomputes
 one round, not the whole loop.
 """
@@ -31,7 +31,7 @@ def both_directions(edges: DataFrame, keys: list[str]) -> DataFrame:
             .unionByName(edges.select(*keys, F.col("b").alias("v"), F.col("a").alias("u"))))
 
 
-def connected_components(edges: DataFrame, keys: list[str], max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, keys: list[str]) -> DataFrame:
     """``keys, host, component``: component is the least host (text byte order) of its component.
 
     Min-label propagation with pointer jumping: each round every vertex takes the least label of
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, keys: list[str], max_rounds: int = 10
     """
     directed = cut_lineage(both_directions(edges, keys))
     labels = cut_lineage(directed.select(*keys, "v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
+    while True:
         neigh = (directed.join(labels.withColumnRenamed("v", "u").withColumnRenamed("label", "_lu"), [*keys, "u"])
                  .groupBy(*keys, "v").agg(F.min("_lu").alias("_ln")))
         step = (labels.join(neigh, [*keys, "v"], "left")
@@ -52,18 +52,19 @@ def connected_components(edges: DataFrame, keys: list[str], max_rounds: int = 10
                                       F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
                                       .alias("label"), F.col("s._old").alias("_old")))
         # The round's previous label travels with it, so the stop test reads only the new table.
-        changed = new.where(F.col("label") != F.col("_old")).limit(1).count()
+        # Labels only get smaller, so the rounds end.
+        done = new.where(F.col("label") != F.col("_old")).isEmpty()
         labels = new.drop("_old")
-        if changed == 0:
+        if done:
             break
     return labels.select(*keys, F.col("v").alias("host"), F.col("label").alias("component"))
 
 
-def k_core(edges: DataFrame, keys: list[str], k: int, max_rounds: int = 1000) -> DataFrame:
+def k_core(edges: DataFrame, keys: list[str], k: int) -> DataFrame:
     """Edges of the k-core: repeatedly drop vertices with fewer than ``k`` distinct neighbours."""
     current = cut_lineage(edges.select(*keys, "a", "b"))
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         deg = both_directions(current, keys).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("d"))
         weak = deg.where(F.col("d") < k).select(*keys, "v")
         keep = cut_lineage(current.join(weak.withColumnRenamed("v", "a"), [*keys, "a"], "left_anti")
@@ -77,7 +78,7 @@ def k_core(edges: DataFrame, keys: list[str], k: int, max_rounds: int = 1000) ->
     return current
 
 
-def greedy_clique(edges: DataFrame, keys: list[str], max_rounds: int = 1000) -> DataFrame:
+def greedy_clique(edges: DataFrame, keys: list[str]) -> DataFrame:
     """A large clique per graph by greedy growth from the highest-degree vertex.
 
     Start from the vertex of highest degree (ties by host); the candidates are its neighbours.
@@ -91,9 +92,9 @@ def greedy_clique(edges: DataFrame, keys: list[str], max_rounds: int = 1000) ->
     seed = (deg.join(top_d, [*keys, "d"]).groupBy(*keys).agg(F.min("v").alias("v")))
     clique = cut_lineage(seed.withColumn("round", F.lit(0)))
     cand = cut_lineage(directed.join(seed, [*keys, "v"]).select(*keys, F.col("u").alias("c")))
-    for r in range(1, max_rounds + 1):
-        if cand.limit(1).count() == 0:
-            break
+    r = 0
+    while not cand.isEmpty():
+        r += 1
         inner = (directed.join(cand.withColumnRenamed("c", "v"), [*keys, "v"])
                  .join(cand.withColumnRenamed("c", "u"), [*keys, "u"]))
         score = inner.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("s"))

@@ -64,24 +64,6 @@ def dedupe_keep_last(df: DataFrame, keys: list[str], order_by: list[Column]) ->
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def first_last_flags(df: DataFrame, keys: list[str], order_by: list[Column]) -> DataFrame:
-    """Mark each group's first and last row under ``order_by``; a lone row gets both."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    wall = Window.partitionBy(*keys)
-    return (df.withColumn("_rn", F.row_number().over(w))
-              .withColumn("hits", F.count(F.lit(1)).over(wall))
-              .withColumn("is_first", F.col("_rn") == 1)
-              .withColumn("is_last", F.col("_rn") == F.col("hits"))
-              .drop("_rn"))
-
-
-def top_k_per_group(df: DataFrame, keys: list[str], order_by: list[Column], k: int,
-                    pos_col: str = "pos") -> DataFrame:
-    """At most ``k`` rows per group under a total order, with their position 1..k."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn(pos_col, F.row_number().over(w)).where(F.col(pos_col) <= k)
-
-
 def hash_order_key(seed: int | str, *cols: str) -> Column:
     """A repeatable pseudo-random key: md5 of the seed and the id columns.
 
@@ -111,10 +93,6 @@ def union_all(first: DataFrame, *others: DataFrame) -> DataFrame:
     return out
 
 
-def union_distinct(first: DataFrame, *others: DataFrame) -> DataFrame:
-    return union_all(first, *others).distinct()
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several readers: a reliable checkpoint into the session's checkpoint
     folder when one is configured, otherwise a memory-and-disk cache."""

@@ -67,9 +67,14 @@ def _solve_rows(k: int, ridge: float = 0.0, intercept: bool = True):
                     xtx = np.zeros((k, k))
                     xtx[upper] = sums[k + 1:]
                     xtx = xtx + np.triu(xtx, 1).T
-                    if np.linalg.matrix_rank(xtx + penalty) < k:
+                    # Columns scaled to length one: a constant beside counts of billions is not singular.
+                    length = np.sqrt(np.diag(xtx + penalty))
+                    if not length.all():
                         raise np.linalg.LinAlgError
-                    inv = np.linalg.inv(xtx + penalty)
+                    scaled = (xtx + penalty) / np.outer(length, length)
+                    if np.linalg.matrix_rank(scaled, hermitian=True) < k:
+                        raise np.linalg.LinAlgError
+                    inv = np.linalg.inv(scaled) / np.outer(length, length)
                     b = inv @ v
                     # Residual sum of squares of the fitted coefficients, without the penalty term.
                     rss = float(yty - 2 * b @ v + b @ xtx @ b)

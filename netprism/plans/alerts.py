@@ -13,8 +13,6 @@ scored once. The port set is bounded by the port range and broadcast after a siz
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from netprism.operators import timeseries as TS
 from netprism.operators.relational import broadcast_if_small, materialize
 from netprism.plans.common import (SCORING_START, SPAN_HOURS, SPAN_START, TRAIN_HOURS, Z95, flows,
                                    flows_with_hour, ts_literal)
+from netprism.sources.files import write_table
 
 REL_KEYS = ["hour", "src_addr", "dst_addr", "dst_port"]
 
@@ -113,7 +112,7 @@ FROM a WHERE level IS NOT NULL GROUP BY hour
 
 def hourly_flow_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct flows per UTC hour over the span, zero-filled, as one series (``series`` = 0)."""
-    counts = (flows(spark, base_dir).groupBy("hour").agg(F.count(F.lit(1)).alias("y"))
+    counts = (flows(spark, base_dir, "hour").groupBy("hour").agg(F.count(F.lit(1)).alias("y"))
               .withColumn("series", F.lit(0)))
     keys = spark.range(1).select(F.lit(0).alias("series"))
     return materialize(TS.zero_filled(counts, ["series"], SPAN_START, SPAN_HOURS, key_values=keys))
@@ -175,18 +174,11 @@ def alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_alert_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write the raw alert table and the hourly summary, partitioned by date.
 
-    Partition overwrite is dynamic, so rerunning for the same hours replaces their partitions
-    instead of appending a second copy.
+    Every run scores all hours after the baseline, so it replaces both tables: a day without alerts loses
+    the ones that an earlier run found. The summary is computed from the alerts just written.
     """
-    raw = raw_alerts(spark, base_dir).withColumn("day", F.to_date("hour"))
-    summary = alert_job(spark, base_dir).withColumn("day", F.to_date("hour"))
-    raw_path = os.path.join(out_dir, "raw_alerts")
-    sum_path = os.path.join(out_dir, "alert_summary")
-    with_dynamic = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        raw.write.mode("overwrite").partitionBy("day").parquet(raw_path)
-        summary.write.mode("overwrite").partitionBy("day").parquet(sum_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", with_dynamic)
+    raw_path, sum_path = f"{out_dir}/raw_alerts", f"{out_dir}/alert_summary"
+    write_table(raw_alerts(spark, base_dir).withColumn("day", F.to_date("hour")), raw_path, "overwrite", ["day"], whole=True)
+    summary = alert_job_summary(spark.read.parquet(raw_path).drop("day"))
+    write_table(summary.withColumn("day", F.to_date("hour")), sum_path, "overwrite", ["day"], whole=True)
     return {"raw": raw_path, "summary": sum_path}

@@ -23,7 +23,7 @@ _MODULES = {
         "count_band_crosstab", "port_class_crosstab", "hour_by_port_class_pivot",
         "firewall_port_group_report", "flows_outside_segments", "subnet_traffic", "sample_per_bucket",
         "bytes_outlier_rescale", "flow_key_range_scan", "flow_term_search", "audit_sample",
-        "expand_host_ranges", "flows_by_port_export",
+        "expand_host_ranges", "flows_by_port_export", "feed_gaps", "port_bursts", "relationship_rank_slice",
     ],
     deciles: [
         "destination_deciles", "destination_decile_profile", "top_destinations_per_bin",
@@ -49,7 +49,7 @@ _MODULES = {
         "visitor_order_forest", "visitor_tree_cv", "visitor_feature_importances", "spam_classifier_eval",
     ],
     graph: [
-        "host_adjacency", "square_adjacency", "graph_summary", "host_components", "kcore_groups", "large_clique",
+        "host_adjacency", "graph_summary", "host_components", "kcore_groups", "large_clique",
     ],
     ingest: ["flow_ingest", "proxy_ingest", "wire_event_ingest"],
     forecasts: ["arima_ma_forecast", "sarimax_entropy_forecast", "structural_forecast", "additive_forecast"],

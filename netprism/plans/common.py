@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netprism.functions.time import hour_floor
-from netprism.operators.relational import dedupe_by_key
 from netprism.sources.tables import read_table
 
 #: Start of the novelty-scoring period; flows before it form the baseline.
@@ -27,9 +26,14 @@ def netflow(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "netflow")
 
 
-def flows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One row per distinct flow_id (re-delivered copies dropped), with its UTC ``hour``."""
-    return dedupe_by_key(netflow(spark, base_dir), "flow_id").withColumn("hour", hour_floor("ts"))
+def flows(spark: SparkSession, base_dir: str, *columns: str, where: Column | str | None = None) -> DataFrame:
+    """``flow_id`` and ``columns`` of every distinct flow (re-delivered copies dropped); ``hour`` is its UTC hour.
+
+    Copies are equal in all columns, so landed rows are filtered first, which reaches the scan, and only
+    the columns a query needs are compared.
+    """
+    rows = flows_with_hour(spark, base_dir)
+    return (rows if where is None else rows.where(where)).select("flow_id", *columns).distinct()
 
 
 def flows_with_hour(spark: SparkSession, base_dir: str) -> DataFrame:

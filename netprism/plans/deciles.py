@@ -15,7 +15,7 @@ from netprism.sources.tables import read_table
 
 
 def _destination_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return flows(spark, base_dir).groupBy("dst_addr").agg(F.count(F.lit(1)).alias("contacts"))
+    return flows(spark, base_dir, "dst_addr").groupBy("dst_addr").agg(F.count(F.lit(1)).alias("contacts"))
 
 
 def destination_bins(spark: SparkSession, base_dir: str, q: int = 10) -> DataFrame:

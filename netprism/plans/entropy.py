@@ -100,7 +100,7 @@ OUT_DEGREE_PORT_ENTROPY_SQL = _PORT_ENTROPY_SQL.format(
 
 def source_ratio_entropy(spark: SparkSession, base_dir: str) -> DataFrame:
     """The earlier ratio measure: distinct sources per destination over the hour's flow rows."""
-    return E.source_ratio_entropy(flows(spark, base_dir))
+    return E.source_ratio_entropy(flows(spark, base_dir, "hour", "src_addr", "dst_addr"))
 
 
 SOURCE_RATIO_ENTROPY_SQL = """
@@ -179,7 +179,7 @@ def entropy_feature_table(spark: SparkSession, base_dir: str) -> DataFrame:
     One pass over the distinct flows gives the entropy and the totals (the degree chain carries
     the sums); distinct sources come from the landed rows, which copies cannot change.
     """
-    fl = flows(spark, base_dir)
+    fl = flows(spark, base_dir, "hour", "proto", "src_addr", "dst_addr", "bytes", "packets", "flow_count")
     carry = {"bytes": F.col("bytes"), "packets": F.col("packets"), "flow_count": F.col("flow_count"),
              "flows": F.lit(1).cast("bigint")}
     ent = E.degree_entropy(fl, "hour", node="dst_addr", peer="src_addr", by=("proto",), carry=carry)

@@ -1,4 +1,4 @@
-"""Host graph queries: daily adjacency, a zero-filled contact matrix, graph summaries, connected
+"""Host graph queries: daily adjacency, graph summaries, connected
 components, 3-cores and large cliques."""
 
 from __future__ import annotations
@@ -8,15 +8,12 @@ from pyspark.sql import functions as F
 
 from netprism.functions.time import day_of
 from netprism.operators import graph as G
-from netprism.plans.common import flows, netflow, ts_literal
-
-#: Most hosts a zero-filled square matrix may span; its rows grow with the square of the hosts.
-SQUARE_MAX_HOSTS = 20_000
+from netprism.plans.common import flows, netflow
 
 
 def host_adjacency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily contacts, bytes and distinct ports from each source host to each destination host."""
-    return (flows(spark, base_dir).withColumn("day", day_of("ts"))
+    return (flows(spark, base_dir, "ts", "src_addr", "dst_addr", "bytes", "dst_port").withColumn("day", day_of("ts"))
             .groupBy("day", "src_addr", "dst_addr")
             .agg(F.count(F.lit(1)).alias("contacts"), F.sum("bytes").alias("bytes"),
                  F.count_distinct("dst_port").alias("ports")))
@@ -29,39 +26,6 @@ FROM f GROUP BY ALL
 """
 
 
-def square_adjacency(spark: SparkSession, base_dir: str, start: str = "2026-03-03 14:00:00",
-                     end: str = "2026-03-03 14:05:00") -> DataFrame:
-    """Zero-filled contact matrix over every ordered pair of hosts seen in one time slice.
-
-    The output has one row per pair, so the slice's host count is checked first; beyond
-    ``SQUARE_MAX_HOSTS`` the job stops with an error rather than emit billions of zero cells.
-    """
-    sl = (flows(spark, base_dir).where((F.col("ts") >= ts_literal(start)) & (F.col("ts") < ts_literal(end)))
-          .select("src_addr", "dst_addr"))
-    hosts = sl.select(F.col("src_addr").alias("h")).union(sl.select(F.col("dst_addr").alias("h"))).distinct()
-    n = hosts.count()
-    if n > SQUARE_MAX_HOSTS:
-        raise ValueError(f"slice spans {n} hosts; a square matrix over more than {SQUARE_MAX_HOSTS} is not built")
-    # The checked host list forms one array; both axes are generated from it.
-    axis = hosts.agg(F.array_sort(F.collect_list("h")).alias("hs"))
-    pairs = (axis.select(F.explode("hs").alias("row_host"), "hs")
-             .select("row_host", F.explode("hs").alias("col_host")))
-    contacts = sl.groupBy(F.col("src_addr").alias("row_host"), F.col("dst_addr").alias("col_host")).agg(
-        F.count(F.lit(1)).alias("contacts"))
-    return (pairs.join(contacts, ["row_host", "col_host"], "left")
-            .select("row_host", "col_host", F.coalesce("contacts", F.lit(0)).alias("contacts")))
-
-
-SQUARE_ADJACENCY_SQL = """
-WITH f AS (SELECT DISTINCT flow_id, src_addr, dst_addr FROM netflow
-           WHERE ts >= TIMESTAMP '2026-03-03 14:00:00' AND ts < TIMESTAMP '2026-03-03 14:05:00'),
-h AS (SELECT src_addr AS host FROM f UNION SELECT dst_addr FROM f),
-c AS (SELECT src_addr, dst_addr, count(*) AS n FROM f GROUP BY ALL)
-SELECT r.host AS row_host, k.host AS col_host, coalesce(c.n, 0) AS contacts
-FROM h r CROSS JOIN h k LEFT JOIN c ON c.src_addr = r.host AND c.dst_addr = k.host
-"""
-
-
 def daily_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     """The simple undirected host graph of each UTC day (self loops dropped)."""
     nf = netflow(spark, base_dir).withColumn("day", day_of("ts"))
@@ -69,28 +33,32 @@ def daily_edges(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def graph_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily nodes, directed and undirected edge counts and mean degree of the host graph."""
-    nf = (netflow(spark, base_dir).withColumn("day", day_of("ts"))
-          .where(F.col("src_addr") != F.col("dst_addr")))
+    """Daily nodes, directed and undirected edge counts and mean degree of the host graph.
+
+    A day on which hosts only contact themselves has no nodes and no mean degree.
+    """
+    days = netflow(spark, base_dir).withColumn("day", day_of("ts"))
+    nf = days.where(F.col("src_addr") != F.col("dst_addr"))
     directed = nf.select("day", "src_addr", "dst_addr").distinct().groupBy("day").agg(
         F.count(F.lit(1)).alias("directed_edges"))
     und = daily_edges(spark, base_dir)
     undirected = und.groupBy("day").agg(F.count(F.lit(1)).alias("undirected_edges"))
     nodes = G.both_directions(und, ["day"]).select("day", "v").distinct().groupBy("day").agg(
         F.count(F.lit(1)).alias("nodes"))
-    return (nodes.join(directed, "day").join(undirected, "day")
-            .select("day", "nodes", "directed_edges", "undirected_edges",
-                    (2.0 * F.col("undirected_edges") / F.col("nodes")).alias("mean_degree")))
+    counts = ["nodes", "directed_edges", "undirected_edges"]
+    return (days.select("day").distinct().join(nodes, "day", "left").join(directed, "day", "left").join(undirected, "day", "left")
+            .fillna(0, counts).select("day", *counts,
+                    F.try_divide(2.0 * F.col("undirected_edges"), F.col("nodes")).alias("mean_degree")))
 
 
 GRAPH_SUMMARY_SQL = """
 WITH e AS (SELECT DISTINCT CAST(ts AS DATE) AS day, src_addr, dst_addr FROM netflow WHERE src_addr <> dst_addr),
 u AS (SELECT DISTINCT day, least(src_addr, dst_addr) AS a, greatest(src_addr, dst_addr) AS b FROM e),
 n AS (SELECT day, count(*) AS nodes FROM (SELECT day, src_addr AS h FROM e UNION SELECT day, dst_addr FROM e) GROUP BY day)
-SELECT n.day, n.nodes, (SELECT count(*) FROM e WHERE e.day = n.day) AS directed_edges,
-       (SELECT count(*) FROM u WHERE u.day = n.day) AS undirected_edges,
-       2.0 * (SELECT count(*) FROM u WHERE u.day = n.day) / n.nodes AS mean_degree
-FROM n
+SELECT d.day, coalesce(n.nodes, 0) AS nodes, (SELECT count(*) FROM e WHERE e.day = d.day) AS directed_edges,
+       (SELECT count(*) FROM u WHERE u.day = d.day) AS undirected_edges,
+       2.0 * (SELECT count(*) FROM u WHERE u.day = d.day) / n.nodes AS mean_degree
+FROM (SELECT DISTINCT CAST(ts AS DATE) AS day FROM netflow) d LEFT JOIN n USING (day)
 """
 
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netprism.functions.text import digits_long, strip_text
 from netprism.functions.time import from_epoch_ms, hour_floor, weekday_sun0
 from netprism.operators.relational import dedupe_by_key
 from netprism.plans.profiles import flows_by_port_report
-from netprism.plans.text import EDGE_SPACE
 from netprism.sources.files import write_table
 from netprism.sources.tables import read_table
 
@@ -26,11 +26,6 @@ FLOW_COLUMNS = ["flow_id", "ts", "hour", "ts_est", "src_addr", "dst_addr", "src_
                 "ingest_ts"]
 
 
-def duration_digits(col: str = "duration_ms") -> Column:
-    t = F.trim(F.col(col))
-    return F.when(t.rlike(r"^[0-9]+$"), t.try_cast("bigint"))
-
-
 def typed_flows(rows: DataFrame) -> DataFrame:
     """Type one batch of landed flow rows (no deduplication): local wall time parsed, duration as a
     long where its trimmed text is digits, and the UTC hour."""
@@ -38,7 +33,7 @@ def typed_flows(rows: DataFrame) -> DataFrame:
         "flow_id", "ts", hour_floor("ts").alias("hour"),
         F.try_to_timestamp(F.col("ts_est"), F.lit(EST_FORMAT)).cast("timestamp_ntz").alias("ts_est"),
         "src_addr", "dst_addr", "src_port", "dst_port", "proto", "flow_count", "bytes", "packets",
-        "syn", "ack", "fin", "rst", "session_id", duration_digits().alias("duration_ms"), "ingest_ts")
+        "syn", "ack", "fin", "rst", "session_id", digits_long("duration_ms").alias("duration_ms"), "ingest_ts")
 
 
 def clean_flows(netflow: DataFrame) -> DataFrame:
@@ -48,7 +43,7 @@ def clean_flows(netflow: DataFrame) -> DataFrame:
 
 def flow_quarantine(netflow: DataFrame) -> DataFrame:
     """Landed rows whose duration text is present but not digits, with the raw text."""
-    return (netflow.where(F.col("duration_ms").isNotNull() & duration_digits().isNull())
+    return (netflow.where(F.col("duration_ms").isNotNull() & digits_long("duration_ms").isNull())
             .select("flow_id", "ts", F.col("duration_ms").alias("raw_duration_ms"), "ingest_ts"))
 
 
@@ -85,7 +80,7 @@ def run_flow_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict[st
 def clean_proxy(log: DataFrame) -> DataFrame:
     return dedupe_by_key(log, "hit_id").select(
         "hit_id", "ts", hour_floor("ts").alias("hour"), "src_addr", "dst_host",
-        F.upper(F.regexp_replace("conn_proto", EDGE_SPACE, "")).alias("conn_proto"),
+        F.upper(strip_text("conn_proto")).alias("conn_proto"),
         F.upper("method").alias("method"), "url_path", "status", "bytes_p2s")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from netprism.functions.addr import ipv4_prefix24
 from netprism.functions.ports import COUNT_BANDS, count_band, port_class, port_group
-from netprism.functions.time import day_of
+from netprism.functions.text import digits_long, strip_text
+from netprism.functions.time import day_of, minute_bucket
 from netprism.operators.relational import broadcast_if_small, hash_order_key, sample_n
 from netprism.operators.segments import expand_host_ranges as expand_ranges_op
 from netprism.operators.segments import outside_ranges
@@ -18,13 +19,8 @@ from netprism.plans.common import flows, flows_with_hour, netflow, ts_literal
 from netprism.plans.entropy import _addr_num_sql
 from netprism.sources.tables import read_table
 
-DIGITS = r"^[0-9]+$"
-
-
-def duration_long(col: str = "duration_ms"):
-    """duration text to a long when, trimmed, it is one or more ASCII digits; else NULL."""
-    t = F.trim(F.col(col))
-    return F.when(t.rlike(DIGITS), t.try_cast("bigint"))
+#: Flows that belong to a TCP session.
+TCP_SESSION = "proto = 6 AND session_id IS NOT NULL"
 
 
 # ---------------------------------------------------------------- rollups
@@ -34,8 +30,7 @@ def relationship_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly TCP-session flows and bytes per destination, port and source, for sources outside
     every internal segment range."""
     segments = read_table(spark, base_dir, "host_segment")
-    fl = (flows(spark, base_dir).where((F.col("proto") == 6) & F.col("session_id").isNotNull())
-          .select("hour", "dst_addr", "dst_port", "src_addr", "bytes"))
+    fl = flows(spark, base_dir, "hour", "dst_addr", "dst_port", "src_addr", "bytes", where=TCP_SESSION)
     return (outside_ranges(fl, "src_addr", segments)
             .groupBy("hour", "dst_addr", "dst_port", "src_addr")
             .agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes")))
@@ -55,8 +50,8 @@ GROUP BY ALL
 def watchlist_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flows to watch-listed hosts (trimmed, each address once), per host."""
     watch = (read_table(spark, base_dir, "watchlist")
-             .select(F.trim("watch_addr").alias("watch_addr")).where(F.col("watch_addr").isNotNull()).distinct())
-    fl = flows(spark, base_dir).select("dst_addr", "src_addr", "bytes", "ts")
+             .select(strip_text("watch_addr").alias("watch_addr")).where(F.col("watch_addr").isNotNull()).distinct())
+    fl = flows(spark, base_dir, "dst_addr", "src_addr", "bytes", "ts")
     hits = fl.join(broadcast_if_small(watch), fl["dst_addr"] == watch["watch_addr"], "inner")
     return (hits.groupBy("watch_addr")
             .agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"),
@@ -76,7 +71,7 @@ GROUP BY w.watch_addr
 
 def port_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean flow count and resets, and whole-number mean bytes and packets, per destination port."""
-    return (flows(spark, base_dir).groupBy("dst_port")
+    return (flows(spark, base_dir, "dst_port", "flow_count", "rst", "bytes", "packets").groupBy("dst_port")
             .agg(F.count(F.lit(1)).alias("flows"),
                  F.avg("flow_count").alias("mean_flow_count"),
                  F.avg("rst").alias("mean_rst"),
@@ -94,7 +89,7 @@ FROM f GROUP BY dst_port
 
 def hour_of_day_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flows, bytes and active days per protocol and UTC hour of day, pooled over days."""
-    fl = flows(spark, base_dir)
+    fl = flows(spark, base_dir, "proto", "ts", "bytes")
     return (fl.groupBy("proto", F.hour("ts").alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"),
                  F.count_distinct(day_of("ts")).alias("days")))
@@ -125,7 +120,7 @@ SELECT hour, src_addr, dst_addr, dst_port, proto, count(*) AS distinct_freq FROM
 
 def describe_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of bytes and packets per protocol."""
-    fl = flows(spark, base_dir).select("proto", "bytes", "packets")
+    fl = flows(spark, base_dir, "proto", "bytes", "packets")
     long = fl.select("proto", F.inline(F.array(
         F.struct(F.lit("bytes").alias("measure"), F.col("bytes").cast("double").alias("x")),
         F.struct(F.lit("packets").alias("measure"), F.col("packets").cast("double").alias("x")))))
@@ -145,7 +140,7 @@ FROM l GROUP BY proto, measure
 
 def byte_quantiles_per_port(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median, 90th and 99th percentile of flow bytes per UTC date and destination port."""
-    fl = flows(spark, base_dir).withColumn("day", day_of("ts"))
+    fl = flows(spark, base_dir, "ts", "dst_port", "bytes").withColumn("day", day_of("ts"))
     return exact_quantiles(fl, ["day", "dst_port"], "bytes", [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
 
 
@@ -159,7 +154,7 @@ FROM f GROUP BY ALL
 
 def byte_histogram(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram of log10(1 + bytes) per protocol; empty bins are kept with n = 0."""
-    fl = flows(spark, base_dir).select("proto", F.log10(F.col("bytes") + 1).alias("x"))
+    fl = flows(spark, base_dir, "proto", "bytes").select("proto", F.log10(F.col("bytes") + 1).alias("x"))
     rng = fl.groupBy("proto").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
     width = F.col("hi") - F.col("lo")
     binned = (fl.join(broadcast_if_small(rng), "proto")
@@ -199,7 +194,7 @@ def byte_density(spark: SparkSession, base_dir: str, points: int = 101) -> DataF
     adds its weighted kernel to the fixed grid; the per-grid-point sums combine map-side, so the
     shuffle carries at most ``points`` rows per task.
     """
-    fl = flows(spark, base_dir).select(F.log10(F.col("bytes") + 1).alias("x"))
+    fl = flows(spark, base_dir, "bytes").select(F.log10(F.col("bytes") + 1).alias("x"))
     stats = fl.agg(F.count("x").alias("n"), F.stddev_samp("x").alias("s"),
                    F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
@@ -237,7 +232,7 @@ FROM g, f GROUP BY g.i, g.x, g.h
 
 def hourly_port_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly byte statistics and mean duration per destination port (means to 2 decimals, half even)."""
-    fl = flows(spark, base_dir).withColumn("_dur", F.coalesce(duration_long(), F.lit(0)))
+    fl = flows(spark, base_dir, "hour", "dst_port", "bytes", "duration_ms").withColumn("_dur", F.coalesce(digits_long("duration_ms"), F.lit(0)))
     return (fl.groupBy("hour", "dst_port")
             .agg(F.min("bytes").alias("bytes_min"), F.max("bytes").alias("bytes_max"),
                  F.count("bytes").alias("bytes_count"),
@@ -283,7 +278,7 @@ FROM a, h
 
 def relationship_count_of_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many hourly relationships (hour, source, destination, port) have each flow count."""
-    per_rel = (flows(spark, base_dir).groupBy("hour", "src_addr", "dst_addr", "dst_port")
+    per_rel = (flows(spark, base_dir, "hour", "src_addr", "dst_addr", "dst_port").groupBy("hour", "src_addr", "dst_addr", "dst_port")
                .agg(F.count(F.lit(1)).alias("c")))
     return per_rel.groupBy("c").agg(F.count(F.lit(1)).alias("relationships"))
 
@@ -297,7 +292,8 @@ SELECT c, count(*) AS relationships FROM r GROUP BY c
 
 def count_band_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly relationships by flow-count band and protocol, zero-filled, with 'All' totals."""
-    per_rel = (flows(spark, base_dir).groupBy("hour", "src_addr", "dst_addr", "dst_port", "proto")
+    per_rel = (flows(spark, base_dir, "hour", "src_addr", "dst_addr", "dst_port", "proto")
+               .groupBy("hour", "src_addr", "dst_addr", "dst_port", "proto")
                .agg(F.count(F.lit(1)).alias("n"))
                .select(count_band("n").alias("band"), F.col("proto").cast("string").alias("proto")))
     cells = per_rel.groupBy("band", "proto").agg(F.count(F.lit(1)).alias("relationships"))
@@ -334,7 +330,7 @@ UNION ALL SELECT 'All', 'All', sum(relationships)::BIGINT FROM cells
 
 def port_class_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flows by UTC hour of day and port class, zero-filled, with 'All' row and column totals."""
-    fl = flows(spark, base_dir).select(F.hour("ts").cast("string").alias("hour_of_day"),
+    fl = flows(spark, base_dir, "ts", "dst_port").select(F.hour("ts").cast("string").alias("hour_of_day"),
                                        port_class("dst_port").alias("port_class"))
     cells = fl.groupBy("hour_of_day", "port_class").agg(F.count(F.lit(1)).alias("n"))
     # Every hour of day for every class present, generated from the class list.
@@ -374,7 +370,7 @@ UNION ALL SELECT 'All', 'All', sum(n)::BIGINT FROM cells
 
 def hour_by_port_class_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly bytes per port class as a wide table; a class absent from an hour stays NULL."""
-    fl = flows(spark, base_dir).withColumn("port_class", port_class("dst_port"))
+    fl = flows(spark, base_dir, "hour", "dst_port", "bytes").withColumn("port_class", port_class("dst_port"))
     return (fl.groupBy("hour").pivot("port_class", ["system", "registered", "ephemeral"]).sum("bytes")
             .select("hour", "system", "registered", "ephemeral"))
 
@@ -391,7 +387,7 @@ FROM f GROUP BY hour
 
 def firewall_port_group_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """TCP-session relationships per destination and port group (system ports and 3389 by number)."""
-    fl = (flows(spark, base_dir).where((F.col("proto") == 6) & F.col("session_id").isNotNull())
+    fl = (flows(spark, base_dir, "hour", "dst_addr", "dst_port", "src_addr", "bytes", where=TCP_SESSION)
           .withColumn("port_group", port_group("dst_port")))
     return (fl.groupBy("dst_addr", "port_group")
             .agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"),
@@ -414,7 +410,7 @@ FROM f GROUP BY ALL
 def flows_outside_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flows whose source address is in no host segment (compared numerically)."""
     segments = read_table(spark, base_dir, "host_segment")
-    fl = flows(spark, base_dir).select("flow_id", "src_addr", "dst_addr", "dst_port")
+    fl = flows(spark, base_dir, "src_addr", "dst_addr", "dst_port")
     return outside_ranges(fl, "src_addr", segments)
 
 
@@ -429,7 +425,7 @@ WHERE NOT EXISTS (SELECT 1 FROM rng WHERE TRY_CAST(string_split(trim(f.src_addr)
 
 def subnet_traffic(spark: SparkSession, base_dir: str, pattern: str = "172.16.%") -> DataFrame:
     """Traffic per destination /24 prefix among destinations matching a LIKE pattern."""
-    fl = flows(spark, base_dir).where(F.col("dst_addr").like(pattern))
+    fl = flows(spark, base_dir, "dst_addr", "src_addr", "bytes", where=F.col("dst_addr").like(pattern))
     return (fl.groupBy(ipv4_prefix24("dst_addr").alias("prefix"))
             .agg(F.count(F.lit(1)).alias("flows"), F.sum("bytes").alias("bytes"),
                  F.count_distinct("dst_addr").alias("destinations"),
@@ -467,7 +463,7 @@ SELECT hour, CAST(pos AS INTEGER) AS pos, flow_id, src_addr, dst_addr, dst_port,
 def bytes_outlier_rescale(spark: SparkSession, base_dir: str, threshold: float = 1e9,
                           factor: float = 1000.0) -> DataFrame:
     """Hourly byte totals with counter glitches (at or above ``threshold``) divided by ``factor``."""
-    fl = flows(spark, base_dir)
+    fl = flows(spark, base_dir, "hour", "bytes")
     glitch = F.col("bytes") >= threshold
     adjusted = F.when(glitch, F.col("bytes") / factor).otherwise(F.col("bytes").cast("double"))
     return (fl.groupBy("hour")
@@ -552,7 +548,7 @@ def flows_by_port_report(fl: DataFrame) -> DataFrame:
 
 def flows_by_port_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each per-destination-and-port data set holds: rows, bytes and time span."""
-    return flows_by_port_report(flows(spark, base_dir))
+    return flows_by_port_report(flows(spark, base_dir, "dst_addr", "dst_port", "bytes", "ts"))
 
 
 FLOWS_BY_PORT_EXPORT_SQL = """
@@ -560,3 +556,57 @@ WITH f AS (SELECT DISTINCT flow_id, dst_addr, dst_port, bytes, ts FROM netflow)
 SELECT dst_addr, dst_port, count(*) AS rows, sum(bytes)::BIGINT AS bytes, min(ts) AS first_ts, max(ts) AS last_ts
 FROM f GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- gaps, bursts and ranks
+
+
+def feed_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every longest run of five-minute slices without a flow, between the first and the last slice with one.
+
+    The window sees one row for each slice of the time span, however many flows there are.
+    """
+    slices = netflow(spark, base_dir).select(minute_bucket("ts", 5).alias("slice")).distinct()
+    following = F.lead("slice").over(Window.orderBy("slice"))
+    seconds = F.unix_timestamp("gap_end") - F.unix_timestamp("slice")
+    return (slices.withColumn("gap_end", following).where(seconds > 300)
+            .select((F.col("slice") + F.expr("INTERVAL 5 MINUTES")).alias("gap_start"), "gap_end",
+                    (seconds / 300 - 1).cast("bigint").alias("slices")))
+
+
+FEED_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT time_bucket(INTERVAL 5 MINUTE, ts) AS slice FROM netflow),
+n AS (SELECT slice, lead(slice) OVER (ORDER BY slice) AS gap_end FROM s)
+SELECT slice + INTERVAL 5 MINUTE AS gap_start, gap_end, (epoch(gap_end - slice) / 300 - 1)::BIGINT AS slices
+FROM n WHERE gap_end > slice + INTERVAL 5 MINUTE
+"""
+
+
+def port_bursts(spark: SparkSession, base_dir: str, least: int = 2) -> DataFrame:
+    """Moments at which at least ``least`` flows start on one destination port and protocol, latest first."""
+    return (flows(spark, base_dir, "ts", "dst_port", "proto").groupBy("ts", "dst_port", "proto")
+            .agg(F.count(F.lit(1)).alias("flows")).where(F.col("flows") >= least).orderBy(F.desc("ts"), F.desc("flows")))
+
+
+PORT_BURSTS_SQL = """
+SELECT ts, dst_port, proto, count(DISTINCT flow_id) AS flows FROM netflow GROUP BY ALL HAVING count(DISTINCT flow_id) >= 2
+"""
+
+
+def relationship_rank_slice(spark: SparkSession, base_dir: str, first: int = 1001, last: int = 1010) -> DataFrame:
+    """Positions ``first`` to ``last`` of the hourly relationships ranked by their flows.
+
+    Only the ``last`` highest rows reach the window that numbers them.
+    """
+    order = [F.desc("flows"), "hour", "src_addr", "dst_addr"]
+    top = (flows(spark, base_dir, "hour", "src_addr", "dst_addr").groupBy("hour", "src_addr", "dst_addr")
+           .agg(F.count(F.lit(1)).alias("flows")).orderBy(*order).limit(last))
+    return (top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+            .where(F.col("position") >= first).select("position", "hour", "src_addr", "dst_addr", "flows").orderBy("position"))
+
+
+RELATIONSHIP_RANK_SLICE_SQL = """
+WITH r AS (SELECT date_trunc('hour', ts) AS hour, src_addr, dst_addr, count(DISTINCT flow_id) AS flows FROM netflow GROUP BY ALL),
+p AS (SELECT row_number() OVER (ORDER BY flows DESC, hour, src_addr, dst_addr) AS position, * FROM r)
+SELECT position, hour, src_addr, dst_addr, flows FROM p WHERE position BETWEEN 1001 AND 1010
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netprism.functions.distributions import chi2_sf, normal_ppf_expr, t_two_sided_p
+from netprism.functions.text import strip_text
 from netprism.functions.time import hour_floor, weekday_sun0
 from netprism.operators import timeseries as TS
 from netprism.operators.relational import dedupe_by_key, materialize
@@ -28,7 +29,7 @@ def _ports(spark: SparkSession, ports: list[int]) -> DataFrame:
 def port_series(spark: SparkSession, base_dir: str, ports: list[int] = MAIN_PORTS,
                 hours: int = SPAN_HOURS) -> DataFrame:
     """Distinct flows per main destination port and UTC hour, zero-filled; ``t`` is 1..hours."""
-    counts = (flows(spark, base_dir).where(F.col("dst_port").isin(ports))
+    counts = (flows(spark, base_dir, "dst_port", "hour", where=F.col("dst_port").isin(ports))
               .groupBy("dst_port", "hour").agg(F.count(F.lit(1)).alias("y")))
     # A few series of a few hundred hours, read by several model branches: computed once.
     return materialize(TS.zero_filled(counts, ["dst_port"], SPAN_START, hours, key_values=_ports(spark, ports)))
@@ -36,7 +37,7 @@ def port_series(spark: SparkSession, base_dir: str, ports: list[int] = MAIN_PORT
 
 def hourly_port_series(spark: SparkSession, base_dir: str, future: int = 24) -> DataFrame:
     """The port series with ``future`` empty periods appended for forecasting."""
-    counts = (flows(spark, base_dir).where(F.col("dst_port").isin(MAIN_PORTS))
+    counts = (flows(spark, base_dir, "dst_port", "hour", where=F.col("dst_port").isin(MAIN_PORTS))
               .groupBy("dst_port", "hour").agg(F.count(F.lit(1)).alias("y")))
     spine = TS.hour_spine(_ports(spark, MAIN_PORTS), SPAN_START, SPAN_HOURS + future)
     joined = spine.join(counts, ["dst_port", "hour"], "left")
@@ -307,7 +308,7 @@ def _t_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
 
 def residual_diagnostics(spark: SparkSession, base_dir: str, nlags: int = 24) -> DataFrame:
     """Ljung–Box Q with chi-squared p-values at lags 1..24 and the Durbin–Watson statistic,
-    on each port's AR(3) residuals."""
+    on each port's AR(3) residuals; NULL where a port's model has no solution."""
     res = ar_residuals(spark, base_dir)
     acf = TS.acf_table(res, ["dst_port"], "t", "e", nlags)
     w = Window.partitionBy("dst_port").orderBy("t")
@@ -320,7 +321,8 @@ def residual_diagnostics(spark: SparkSession, base_dir: str, nlags: int = 24) ->
     cum = F.sum(term).over(Window.partitionBy("dst_port").orderBy("_i")
                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     q = long.select("dst_port", lag.alias("lag"), "acf", (m * (m + 2) * cum).alias("q"))
-    return (q.join(dw, "dst_port")
+    every = _ports(spark, MAIN_PORTS).withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(nlags))))
+    return (every.join(q, ["dst_port", "lag"], "left").join(dw, "dst_port", "left")
             .select("dst_port", "lag", "acf", "q", _chi2_sf_udf(F.col("q"), F.col("lag").cast("double")).alias("p_value"),
                     "durbin_watson"))
 
@@ -369,7 +371,7 @@ def normality_test(spark: SparkSession, base_dir: str) -> DataFrame:
 def proxy_hourly_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-filled hourly hits, bytes and sources per canonical proxy protocol."""
     hits = dedupe_by_key(read_table(spark, base_dir, "proxy_log"), "hit_id")
-    hits = hits.withColumn("protocol", F.coalesce(F.upper(F.trim("conn_proto")), F.lit("UNKNOWN"))) \
+    hits = hits.withColumn("protocol", F.coalesce(F.upper(strip_text("conn_proto")), F.lit("UNKNOWN"))) \
                .withColumn("hour", hour_floor("ts"))
     counts = hits.groupBy("protocol", "hour").agg(
         F.count(F.lit(1)).alias("hits"), F.coalesce(F.sum("bytes_p2s"), F.lit(0)).alias("bytes"),
@@ -396,7 +398,7 @@ FROM sp LEFT JOIN c USING (protocol, hour)
 def entropy_components_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlation, t-test and simple regression of hourly in-degree entropy on its parts."""
     ent = in_degree_entropy(spark, base_dir)
-    fl = flows(spark, base_dir).groupBy("hour").agg(F.count(F.lit(1)).alias("flows"))
+    fl = flows(spark, base_dir, "hour").groupBy("hour").agg(F.count(F.lit(1)).alias("flows"))
     rows = ent.join(fl, "hour").select(
         "entropy", F.inline(F.array(
             F.struct(F.lit("destinations").alias("x"), F.col("destinations").cast("double").alias("xv")),

@@ -36,44 +36,35 @@ def read_csv_many(spark: SparkSession, paths: list[str], schema: T.StructType) -
 
 
 def read_message_file(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless tab-separated ``label<TAB>message`` lines; quotes are kept as text."""
-    return (spark.read.schema(MESSAGE_FILE_SCHEMA).option("sep", "\t").option("quote", "\u0000")
+    """Headerless tab-separated ``label<TAB>message`` lines; quotes are kept as text, and an empty message
+    stays an empty string."""
+    rows = (spark.read.schema(MESSAGE_FILE_SCHEMA).option("sep", "\t").option("quote", "\u0000")
             .option("header", False).csv(path))
+    return rows.withColumn("message", F.coalesce("message", F.lit("")))
 
 
-def time_folder_globs(root: str, start: str, end: str) -> list[str]:
-    """Day-level globs ``root/yyyy/MM/dd/*/*/part-*`` covering [start, end)."""
+def time_folder_glob(root: str, start: str, end: str) -> str:
+    """One glob for the parts of all day folders ``root/yyyy/MM/dd`` of [start, end) that exist."""
     t0 = datetime.fromisoformat(start)
     t1 = datetime.fromisoformat(end)
     day = datetime(t0.year, t0.month, t0.day)
-    out = []
+    days = []
     while day < t1:
-        out.append(f"{root.rstrip('/')}/{day:%Y/%m/%d}/*/*/part-*")
+        days.append(f"{day:%Y/%m/%d}")
         day += timedelta(days=1)
-    return out
+    return f"{root.rstrip('/')}/{{{','.join(days)}}}/*/*/part-*"
 
 
 def read_json_partitions(spark: SparkSession, root: str, start: str, end: str, schema: T.StructType,
                          ts_col: str) -> DataFrame:
     """JSON-lines parts under ``yyyy/MM/dd/HH/mm`` folders for a time range: every part of every
-    folder of the days touched is read, then rows are kept by their own timestamp."""
-    globs = time_folder_globs(root, start, end)
-    df = spark.read.schema(schema).json(globs)
+    folder of the days touched is read, then rows are kept by their own timestamp. A day without a folder
+    has no rows."""
+    df = spark.read.schema(schema).json(time_folder_glob(root, start, end))
     return df.where((F.col(ts_col) >= F.lit(start).cast("timestamp_ntz"))
                     & (F.col(ts_col) < F.lit(end).cast("timestamp_ntz")))
 
 
-def read_labelled_texts(spark: SparkSession, globs_by_label: dict[str, str]) -> DataFrame:
-    """One row per text file (whole file as one value), labelled by the folder it came from."""
-    out = None
-    for label, glob in globs_by_label.items():
-        df = (spark.read.option("wholetext", True).text(glob)
-              .select(F.lit(label).alias("label"), F.col("value").alias("text"),
-                      F.col("_metadata.file_path").alias("path")))
-        out = df if out is None else out.unionByName(df)
-    return out
-
-
 #: The two note-export dialects: the NULL marker, and the timestamp layouts they use.
 NOTE_DIALECTS = {
     "marked": {"null": "?", "timestamp": "M/d/yyyy H:mm:ss.SSS"},
@@ -112,17 +103,14 @@ def write_csv_report(df: DataFrame, path: str) -> None:
     df.coalesce(1).write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists",
-                partition_by: list[str] | None = None) -> None:
-    """Write Parquet; by default fail when the table exists. ``overwrite`` with partition columns
-    replaces only the partitions present in ``df`` (dynamic partition overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        writer = df.write.mode(mode)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None,
+                whole: bool = False) -> None:
+    """Write Parquet; by default fail when the table exists.
+
+    ``overwrite`` with partition columns replaces only the partitions present in ``df``, or with ``whole``
+    the whole table, so that a partition without rows goes too. Rows are dealt out by partition first, in
+    tasks of an even size: a small partition gets one file, and a busy one is split.
+    """
+    writer = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = writer.write.mode(mode).option("partitionOverwriteMode", "static" if whole else "dynamic")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)

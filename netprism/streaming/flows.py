@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netprism.functions.text import digits_long
 from netprism.functions.time import hour_floor
 from netprism.operators import timeseries as TS
 from netprism.plans.alerts import score_novelty
@@ -180,9 +181,7 @@ def _closed(flows: DataFrame, limit: dt.datetime | None) -> DataFrame:
 
 
 def profile_of(flows: DataFrame) -> DataFrame:
-    d = F.trim(F.col("duration_ms"))
-    dur = F.coalesce(F.when(d.rlike(r"^[0-9]+$"), d.try_cast("bigint")), F.lit(0))
-    return (flows.withColumn("_dur", dur).groupBy("hour", "dst_port")
+    return (flows.withColumn("_dur", F.coalesce(digits_long("duration_ms"), F.lit(0))).groupBy("hour", "dst_port")
             .agg(F.min("bytes").alias("bytes_min"), F.max("bytes").alias("bytes_max"),
                  F.count("bytes").alias("bytes_count"), F.bround(F.avg("bytes"), 2).alias("bytes_mean"),
                  F.bround(F.avg("_dur"), 2).alias("duration_mean")))
