@@ -17,6 +17,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassifier
@@ -100,7 +101,7 @@ def common_words(docs: DataFrame, n: int = DICTIONARY_WORDS) -> frozenset[str]:
 
     def count(batch: pa.RecordBatch):
         ids, _, words = index_words([(t or "").lower().encode() for t in batch.column(0).to_pylist()])
-        totals = Counter(ids.tolist())
+        totals = np.bincount(ids, minlength=len(words)).tolist()
         keep = [(w.decode(), totals[i]) for i, w in enumerate(words) if len(w) >= 4 and w.isalpha()]
         yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in keep], pa.string()), pa.array([c for _, c in keep], pa.int64())],
                                          ["word", "n"])
