@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from netprism.llm.common import crc32_ids, documents, map_batches
+from netprism.llm.common import documents, map_batches
 from netprism.session import checkpoint_root
 
 END_ID = 1
@@ -43,12 +43,25 @@ class ChunkEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         chunks = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self._known) > _CACHE:
             self._known.clear()
-        new = list(set().union(*chunks).difference(self._known))
+        new = set().union(*chunks).difference(self._known)
+        words = [c for c in new if c.isascii() and c.isalpha()]
+        for at in range(0, len(words), 5000):
+            part = words[at:at + 5000]
+            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4
+            # A tokenizer without end-of-word tokens, or one that splits words, gets each word by itself.
+            if len(ends) == len(part):
+                data = ids.tobytes()
+                self._known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
+        new = [c for c in new if c not in self._known]
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
             found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
@@ -77,8 +90,7 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(PASSES):
         if len(symbols) < 2 or len(rules) >= room:
             break
-        pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        field = (pair * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int32)
+        field = ((symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:]) * np.uint32(0x85EBCA77) >> np.uint32(12)).astype(np.int32)
         count = np.bincount(field, minlength=_BINS)
         chosen = np.flatnonzero(count >= MIN_PAIRS)
         left = room - len(rules)
@@ -87,21 +99,28 @@ def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             chosen = chosen[np.argsort(-count[chosen], kind="stable")[:max(1, left // 2)]]
         if not len(chosen):
             break
-        holder = np.zeros(_BINS, np.uint64)
-        holder[field] = pair
         rule = np.full(_BINS, -1, np.int32)
         rule[chosen] = np.arange(len(chosen))
-        at = np.flatnonzero((rule[field] >= 0) & (holder[field] == pair))
-        # The pair that holds a field may be a rare one among several.
-        at = at[np.bincount(rule[field[at]], minlength=len(chosen))[rule[field[at]]] >= MIN_PAIRS // 2]
+        number = rule[field]
+        at = np.flatnonzero(number >= 0)
+        number = number[at]
+        # One pair holds each field. It may be a rare one among several, and then gets no rule.
+        place = np.zeros(len(chosen), np.int64)
+        place[number] = at
+        first, second = symbols[place], symbols[place + 1]
+        same = (symbols[at] == first[number]) & (symbols[at + 1] == second[number])
+        at, number = at[same], number[same]
+        often = np.bincount(number, minlength=len(chosen))[number] >= MIN_PAIRS // 2
+        at, number = at[often], number[often]
         # Of pairs that overlap in a run, every second one is replaced.
         starts = np.append(True, np.diff(at) > 1)[:len(at)]
         run = np.maximum.accumulate(np.where(starts, np.arange(len(at)), 0))
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        used, new = np.unique(rule[field[at]], return_inverse=True)
-        symbols[at] = base + len(rules) + new
-        rules = np.concatenate([rules, np.stack([holder[chosen[used]] >> np.uint64(32), holder[chosen[used]] & np.uint64(0xFFFFFFFF)],
-                                                axis=1).astype(np.uint32)])
+        kept = (np.arange(len(at)) - run) % 2 == 0
+        at, number = at[kept], number[kept]
+        used = np.flatnonzero(np.bincount(number, minlength=len(chosen)))
+        place[used] = np.arange(len(used))
+        symbols[at] = base + len(rules) + place[number]
+        rules = np.concatenate([rules, np.stack([first[used], second[used]], axis=1)])
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
@@ -223,9 +242,5 @@ def token_file_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     path = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
     write_token_files(documents(spark, base_dir), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
-    @F.arrow_udf("long")
-    def checksum(ids: pa.Array) -> pa.Array:
-        return pa.array([crc32_ids(np.frombuffer(x, "<u4")) for x in ids.to_pylist()], pa.int64())
-
     return read_token_files(spark, path).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), checksum("ids").alias("ids_crc32"))
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
