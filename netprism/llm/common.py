@@ -36,6 +36,12 @@ def as_bytes(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
 
 
+def each_text(column: pa.Array) -> Iterator[bytes]:
+    """The texts of ``as_bytes`` one by one, so that a batch is never held twice."""
+    for at in range(0, len(column), 500):
+        yield from as_bytes(column.slice(at, 500))
+
+
 def byte_words(text: bytes) -> list[bytes]:
     """Words between space, tab, line feed, vertical tab, form feed and carriage return."""
     return text.split()

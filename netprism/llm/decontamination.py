@@ -88,15 +88,14 @@ def document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.n
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         out = np.zeros((1, len(terms) + 1))
-        texts = as_bytes(batch.column(0))
-        for at in range(0, len(texts), _DOCS_AT_ONCE):
-            ids, lengths, words = index_words([plain(t) for t in texts[at:at + _DOCS_AT_ONCE]])
+        for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
+            ids, lengths, words = index_words([plain(t) for t in as_bytes(batch.column(0).slice(at, _DOCS_AT_ONCE))])
             term = np.array([terms.get(w, -1) for w in words], np.int64)[ids]
             text = np.repeat(np.arange(len(lengths)), lengths)
             seen = np.zeros((len(lengths), len(terms)), bool)
             seen[text[term >= 0], term[term >= 0]] = True
             out[0, :-1] += seen.sum(axis=0)
-        out[0, -1] = len(texts)
+        out[0, -1] = batch.num_rows
         return out
 
     totals = sum_rows(docs.select("text"), count, (1, len(terms) + 1))[0]
@@ -201,9 +200,10 @@ def leak_column(index: LatentIndex, text: Column) -> Column:
 
     @F.arrow_udf("array<struct<item_id: long, share: double>>")
     def leaks(texts: pa.Array) -> pa.Array:
-        data, out = as_bytes(texts), []
-        for at in range(0, len(data), _DOCS_AT_ONCE):
-            out += [[{"item_id": k, "share": v} for k, v in sorted(x.items())] for x in find_leaks(index, data[at:at + _DOCS_AT_ONCE])]
+        out = []
+        for at in range(0, len(texts), _DOCS_AT_ONCE):
+            found = find_leaks(index, as_bytes(texts.slice(at, _DOCS_AT_ONCE)))
+            out += [[{"item_id": k, "share": v} for k, v in sorted(x.items())] for x in found]
         return pa.array(out, pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())])))
 
     return leaks(text)

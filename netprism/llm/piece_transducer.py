@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netprism.llm.common import documents, map_batches
+from netprism.llm.common import documents
 
 MARK = "▁"
 #: Units and piece pairs a process remembers, and documents it encodes at once.
@@ -174,6 +175,11 @@ class PieceTransducer:
             known.update((u, self._unit_ids(u)) for u in new)
         return np.frombuffer(b"".join(map(known.__getitem__, units)), "<u4")
 
+    def forget(self) -> None:
+        """Drop what the encoder has remembered of texts."""
+        self._known.clear()
+        self._finite.clear()
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids, with white space for its mark and without the mark that encoding puts first."""
         text = b"".join(map(self._text_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -193,8 +199,14 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     mark itself does not come back. A NULL text counts as empty.
     """
 
-    def encode(batch: pa.RecordBatch):
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = transducer(model_file)
+        for batch in batches:
+            yield from encode_batch(model, batch)
+        # The process lives on and may serve other work.
+        model.forget()
+
+    def encode_batch(model: PieceTransducer, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for at in range(0, batch.num_rows, _DOCS_AT_ONCE):
             part = batch.slice(at, _DOCS_AT_ONCE)
             texts = [t or "" for t in part.column(1).to_pylist()]
@@ -207,8 +219,8 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
                  pa.array([model.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_())],
                 ["doc_id", "n_pieces", "ids", "lossless"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), encode,
-                       "doc_id long, n_pieces int, ids array<int>, lossless boolean")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        encode, "doc_id long, n_pieces int, ids array<int>, lossless boolean")
 
 
 def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:

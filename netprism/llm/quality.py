@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netprism.llm.common import documents
+from netprism.llm.common import documents, each_text
 from netprism.llm.linear import fit_logistic, fit_platt, sigmoid
 from netprism.sources.tables import read_table
 
@@ -144,7 +144,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, column: str = "quality", max
 
     @F.arrow_udf("array<double>")
     def numbers(text: pa.Array) -> pa.Array:
-        return pa.array([text_numbers((t or "").encode()) for t in text.to_pylist()], pa.list_(pa.float64()))
+        return pa.array([text_numbers(t) for t in each_text(text)], pa.list_(pa.float64()))
 
     rows = (docs.select("doc_id", "text", "lang", "source", "n_chars").join(F.broadcast(chosen), "doc_id")
             .select("doc_id", "label", numbers("text").alias("numbers"), "lang", "source", "n_chars").toArrow().sort_by("doc_id"))
@@ -160,7 +160,7 @@ def quality_column(model: QualityModel, text: Column, lang: Column, source: Colu
 
     @F.arrow_udf("struct<text_score: double, page_score: double, score: double>")
     def score(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
-        x = np.array([text_numbers((t or "").encode()) for t in text.to_pylist()], float).reshape(len(text), -1)
+        x = np.array([text_numbers(t) for t in each_text(text)], float).reshape(len(text), -1)
         by_text = model.text.log_odds(_binned(x, model.edges))
         by_page = model.page.log_odds(_page_matrix(lang.to_pylist(), source.to_pylist(), n_chars.to_pylist()))
         # Both contain the prior once.

@@ -25,7 +25,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netprism.llm.common import documents, index_words, map_batches, spare_name
+from netprism.llm.common import documents, each_text, index_words, map_batches, spare_name
 from netprism.operators.relational import materialize
 
 #: Findings used for training at most, and words in the dictionary.
@@ -118,8 +118,9 @@ def find_secrets(docs: DataFrame, words: frozenset[str]) -> DataFrame:
 
     def scan(batch: pa.RecordBatch):
         rows = []
-        for doc_id, text_hash, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            for a, b in find_values(text or ""):
+        for doc_id, text_hash, data in zip(*(c.to_pylist() for c in batch.columns[:2]), each_text(batch.column(2)), strict=True):
+            text = data.decode()
+            for a, b in find_values(text):
                 before, after = text[max(0, a - _NEAR):a], text[b:b + _NEAR]
                 rows.append((doc_id, text_hash, a, b, text[a:b], _label(text[a:b], before),
                              finding_features(text[a:b], before, after, words)))

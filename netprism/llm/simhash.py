@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netprism.llm.common import as_bytes, byte_words, documents, map_batches, spare_name
+from netprism.llm.common import byte_words, documents, each_text, map_batches, spare_name
 from netprism.operators.graph import connected_components
 from netprism.operators.relational import materialize
 
@@ -55,7 +55,7 @@ def with_fingerprint(docs: DataFrame, name: str, shingle_words: int = SHINGLE_WO
 
     @F.arrow_udf("long")
     def fp(text: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(t, shingle_words) for t in as_bytes(text)], pa.int64())
+        return pa.array([fingerprint(t, shingle_words) for t in each_text(text)], pa.int64())
 
     return docs.withColumn(name, fp("text"))
 
