@@ -25,7 +25,9 @@ def nearest(x: np.ndarray, ids: np.ndarray, k: int) -> dict[int, list[int]]:
     return out
 
 
-def test_search_recall(spark):
+def test_search_recall(spark, monkeypatch):
+    # Short lists, so that a query leaves out most of them.
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 50)
     rng = np.random.default_rng(0)
     centres = rng.normal(size=(30, 16))
     x = centres[rng.integers(0, 30, 4000)] + 0.6 * rng.normal(size=(4000, 16))
