@@ -33,9 +33,11 @@ def expand_host_ranges(segments: DataFrame) -> DataFrame:
     The output is as large as the ranges, so this is for reporting on the fixed segment list;
     joins use :func:`range_blocks` instead.
     """
-    ranges = parse_ranges(segments)
-    return (ranges
-            .withColumn("addr_num", F.explode(F.sequence("start_num", "end_num")))
+    first = F.col("_block") * 256
+    # One /24 block at a time: no array holds more than 256 addresses, however long the range is.
+    addresses = F.sequence(F.greatest("start_num", first), F.least("end_num", first + 255))
+    return (range_blocks(segments)
+            .withColumn("addr_num", F.explode(addresses))
             .withColumn("addr", long_to_ipv4("addr_num"))
             .select("segment_id", "site", "zone", "addr", "addr_num"))
 
