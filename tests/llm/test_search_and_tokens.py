@@ -39,6 +39,18 @@ def test_search_recall(spark, monkeypatch):
     assert np.mean([len(found[q] & set(v)) / 20 for q, v in want.items()]) >= 0.9
 
 
+def test_search_reads_more_of_many_lists(spark, monkeypatch):
+    # Vectors without clusters in hundreds of lists: the neighbours are spread over far more than the fewest lists.
+    monkeypatch.setattr(vector_search, "LIST_ROWS", 10)
+    x = np.random.default_rng(7).normal(size=(4000, 24))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found: dict[int, set[int]] = {}
+    for r in vector_search.nearest_by_product(df, F.col("vec_id") % 20 == 0, 20).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert np.mean([len(found[q] & set(v)) / 20 for q, v in nearest(x, np.arange(4000), 20).items()]) >= 0.9
+
+
 def test_search_with_ties_and_unusable_vectors(spark):
     good = [(i, [1.0, float(i // 10)]) for i in range(60)]
     bad = [(60, None), (80, [0.0, 0.0]), (100, [float("nan"), 1.0]), (120, [None, 1.0]), (140, [float("inf"), 1.0]), (None, [1.0, 1.0]), (160, [1.0])]
