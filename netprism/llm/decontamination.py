@@ -2,10 +2,11 @@
 
 Benchmark items become TF-IDF passages, weighted by document frequencies over the whole corpus. A
 randomised singular value decomposition, summed up over all tasks, gives their latent space. Every window
-of every document is projected into it, and windows whose cosine with a passage is high are candidates. A
-candidate is a leak if a long enough common subsequence of words runs through both and the item's answer
-stands in the window too, so paraphrases with a few changed words count and texts on the same subject
-do not.
+of every document is projected into it, and windows whose cosine with a passage is high are candidates. So
+are windows that hold most of the passage's weight, as other words around a short passage lower the cosine.
+A candidate is a leak if a long enough common subsequence of words runs through both and the item's answer
+stands in the window too, so paraphrases with a few changed words count and texts on the same subject do not.
+Where only the weight speaks for a window, both must stand in a stretch not much longer than the passage.
 
 Latent space, passages and weights have a fixed largest size; a larger benchmark is handled in blocks.
 """
@@ -27,9 +28,9 @@ from netprism.sources.tables import read_table
 PASSAGE_WORDS, STEP = 64, 16
 #: Passages handled in one pass over the documents, and dimensions of their latent space.
 BLOCK_PASSAGES, RANK = 1000, 128
-#: Least cosine of a candidate; least share of a passage's words that a leak holds in order; the share
-#: that needs no answer.
-COSINE, SHARE, SURE_SHARE = 0.5, 0.6, 0.9
+#: Least cosine of a candidate, or least share of the passage's weight that it holds; least share of a
+#: passage's words that a leak holds in order; the share that needs no answer.
+COSINE, WEIGHT, SHARE, SURE_SHARE = 0.5, 0.35, 0.6, 0.9
 ANSWER_WORDS = 4
 _PLAIN = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
@@ -71,10 +72,11 @@ def item_passages(item_id: int, text: str | None) -> list[Passage]:
 
 @dataclass(frozen=True)
 class LatentIndex:
-    """Passages with their unit vectors in the latent space, and each term's weighted place there."""
+    """Passages with their unit vectors and lengths in the latent space, and each term's weighted place there."""
 
     passages: list[Passage]
     vectors: np.ndarray
+    norms: np.ndarray
     terms: dict[bytes, int]
     places: np.ndarray
 
@@ -138,8 +140,8 @@ def build_index(docs: DataFrame, passages: list[Passage]) -> LatentIndex:
     basis, _ = randomised_svd(table, weights)
     places = weights[:, None] * basis
     vectors = np.stack([places[r].sum(axis=0) for r in rows])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    return LatentIndex(passages, vectors.astype(np.float32), terms, places.astype(np.float32))
+    norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
+    return LatentIndex(passages, (vectors / norms[:, None]).astype(np.float32), norms.astype(np.float32), terms, places.astype(np.float32))
 
 
 def common_subsequence(passage: tuple[bytes, ...], words: list[bytes]) -> int:
@@ -157,6 +159,24 @@ def common_subsequence(passage: tuple[bytes, ...], words: list[bytes]) -> int:
     return len(passage) - row.bit_count()
 
 
+def held_share(passage: Passage, words: list[bytes], span: int) -> float:
+    """The largest share of the passage that stands in order in a stretch of ``span`` words, or 0.
+
+    Unless nearly all of the passage is there, at least half of the answer must be in the same stretch.
+    """
+    size = len(passage.words)
+    if common_subsequence(passage.words, words) < SHARE * size:
+        return 0.0
+    best = 0.0
+    for start in range(max(1, len(words) - span + 1)):
+        part = words[start:start + span]
+        share = common_subsequence(passage.words, part) / size
+        if share > best and (share >= SURE_SHARE or share >= SHARE and (
+                common_subsequence(passage.answer, part) >= len(passage.answer) / 2)):
+            best = share
+    return best
+
+
 def find_leaks(index: LatentIndex, texts: list[bytes]) -> list[dict[int, float]]:
     """For each text the leaked items, with the largest share of a passage's words that it holds in order."""
     ids, lengths, words = index_words([plain(t) for t in texts])
@@ -183,14 +203,15 @@ def find_leaks(index: LatentIndex, texts: list[bytes]) -> list[dict[int, float]]
         for step in range(1, size):
             window += sums[step:len(sums) - size + 1 + step]
         norm = np.linalg.norm(window, axis=1)
-        at, which = np.nonzero(window @ index.vectors[group].T >= COSINE * np.maximum(norm, 1e-6)[:, None])
-        for w, p in zip(at.tolist(), group[which].tolist(), strict=True):
+        held, similar = window @ index.vectors[group].T, COSINE * np.maximum(norm, 1e-6)[:, None]
+        at, which = np.nonzero(held >= np.minimum(similar, WEIGHT * index.norms[group]))
+        alike = held[at, which] >= similar[at, 0]
+        for w, p, whole in zip(at.tolist(), group[which].tolist(), alike.tolist(), strict=True):
             doc, passage = owner[w], index.passages[p]
             start = starts[doc] + (w - first[doc]) * STEP
             part = [words[i] for i in ids[start:min(start + size * STEP, starts[doc] + lengths[doc])]]
-            share = common_subsequence(passage.words, part) / len(passage.words)
-            if share >= SURE_SHARE or share >= SHARE and (
-                    common_subsequence(passage.answer, part) >= len(passage.answer) / 2):
+            share = held_share(passage, part, len(part) if whole else len(passage.words) + max(2, len(passage.words) // 2))
+            if share:
                 found[doc][passage.item_id] = max(share, found[doc].get(passage.item_id, 0.0))
     return found
 

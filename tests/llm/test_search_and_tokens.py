@@ -129,6 +129,14 @@ def test_leaks_are_found_and_clean_documents_stay(make_docs, odd_rows, spark):
     assert decontamination.benchmark_leaks(make_docs([]), benchmark).count() == 0
 
 
+def test_short_items_are_found_among_other_items(make_docs, spark):
+    items = [(i, prose(3000 + i, 5 + i % 16)) for i in range(64)]
+    rng, shortest = random.Random(8), [t for i, t in items if i % 16 < 3]
+    docs = make_docs([(i, " ".join([*rng.sample(shortest, 8), t, *rng.sample(shortest, 8)])) for i, t in items])
+    found = {(r["doc_id"], r["item_id"]) for r in decontamination.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert {(i, i) for i, _ in items} <= found
+
+
 def test_singular_vectors(spark):
     rng = np.random.default_rng(3)
     counts = rng.integers(0, 3, (40, 12))
