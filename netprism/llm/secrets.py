@@ -1,8 +1,9 @@
 """Secrets in texts: candidates by shape, false positives removed by a random forest.
 
 Anything that looks like a key, token or password is a finding: a long run of key characters with a digit,
-a key in an issuer's format, or a value assigned to a credential's name. Most findings are harmless
-numbers, links and identifiers. A random forest tells them apart by the length of the value, how it moves
+a key in an issuer's format, a private key block, or a value assigned to a credential's name. Links are
+searched for keys, named parameters and the password of a login. Most findings are harmless numbers, links
+and identifiers. A random forest tells them apart by the length of the value, how it moves
 between kinds of characters, how much of it dictionary words cover, the path it stands in, and the words
 beside it.
 
@@ -37,11 +38,16 @@ MASK = "[secret]"
 #: Words that name a credential or something harmless, as neighbours of a value.
 CREDENTIAL_WORDS = ("password", "passwd", "pwd", "secret", "token", "key", "apikey", "auth", "credential", "bearer", "private")
 HARMLESS_WORDS = ("card", "phone", "tel", "order", "invoice", "version", "commit", "isbn", "doi", "http", "https", "www", "id")
-#: Fixed formats of issued keys: cloud access keys, code hosts, chat and payment services, private key blocks.
+#: Fixed formats of issued keys: cloud access keys, code hosts, chat and payment services.
 ISSUED = re.compile(r"(AKIA|ASIA)[0-9A-Z]{16}|gh[pousr]_\w{36,}|xox[abprs]-[\w-]{10,}|[sr]k_(live|test)_\w{16,}|AIza[\w-]{35}")
 #: Digits with separators, dotted or coloned addresses, dates, and links.
 HARMLESS = re.compile(r"\+?[\d\-./: ]+|(https?:)?//.*|[\w.+-]+@[\w.-]+|[0-9a-fA-F]{1,4}(:[0-9a-fA-F]{0,4}){3,}")
-_VALUE = re.compile(r"""(?P<name>[A-Za-z_]{3,24})\s{0,3}[=:]\s{0,3}["']?(?P<given>[^\s"'<>]{8,256})|(?P<run>[A-Za-z0-9+/_=\-]{14,256})""")
+_VALUE = re.compile(r"""(?P<name>[A-Za-z_]{3,24})["']?\s{0,3}[=:]\s{0,3}["']?(?P<given>[^\s"'<>]{8,})|(?P<run>[A-Za-z0-9+/_=\-]{14,})""")
+_KEY_BLOCK = re.compile(r"-----BEGIN (?P<kind>[A-Z0-9 ]{0,40}PRIVATE KEY(?: BLOCK)?)-----.*?-----END (?P=kind)-----", re.DOTALL)
+_LINK = re.compile(r"""//[^\s"'<>]+""")
+#: The password of a login, a parameter, or an issued key in a link.
+_IN_LINK = re.compile(rf"(?<=//)[^/?#:@]*:(?P<login>[^/?#]+)@|[?&#;](?P<name>[\w.\-]+)=(?P<given>[^&#;]+)|(?<![A-Za-z0-9])(?P<issued>{ISSUED.pattern})")
+_LOGIN_BEFORE = re.compile(r"//[^\s/?#:@]*:$")
 _NEAR = 60
 
 
@@ -58,7 +64,7 @@ def finding_features(value: str, before: str, after: str, words: frozenset[str])
     moves = [steps[a, b] / max(1, n - 1) for a in range(3) for b in range(3)]
     entropy = -sum(c / n * math.log2(c / n) for c in Counter(value).values())
     runs = re.findall(r"[^\W\d_]{4,}", value.lower())
-    covered = sum(next((k for k in range(len(r), 3, -1) if r[:k] in words), 0) for r in runs) / n
+    covered = sum(next((k for k in range(min(len(r), 256), 3, -1) if r[:k] in words), 0) for r in runs) / n
     left = re.findall(r"\w+", before.lower())[-3:]
     right = re.findall(r"\w+", after.lower())[:1]
     near = [float(any(w in x for x in left for w in group)) for group in (CREDENTIAL_WORDS, HARMLESS_WORDS)]
@@ -74,26 +80,49 @@ def finding_features(value: str, before: str, after: str, words: frozenset[str])
 
 def _label(value: str, before: str) -> int | None:
     """1 for a clear secret, 0 for a clear false positive, otherwise None."""
-    if ISSUED.fullmatch(value):
+    if ISSUED.fullmatch(value) or _KEY_BLOCK.fullmatch(value) or _LOGIN_BEFORE.search(before):
         return 1
     if HARMLESS.fullmatch(value) or not any(c.isdigit() for c in value):
         return 0
-    name = re.search(r"([A-Za-z_]+)\s*[=:]\s*[\"']?$", before)
+    name = re.search(r"([A-Za-z_]+)[\"']?\s*[=:]\s*[\"']?$", before)
     if name and any(w in name[1].lower() for w in CREDENTIAL_WORDS) and len(set(value)) >= 8:
         return 1
     return None
 
 
+def _names_credential(name: str) -> bool:
+    return any(w in name.lower() for w in CREDENTIAL_WORDS)
+
+
+def _enclosed_values(text: str) -> list[tuple[int, int]]:
+    """Start and end of private key blocks and of secrets inside links, in order and without overlaps."""
+    found = [m.span() for m in _KEY_BLOCK.finditer(text)]
+    for link in _LINK.finditer(text):
+        for m in _IN_LINK.finditer(text, *link.span()):
+            group = next(g for g in ("login", "given", "issued") if m[g])
+            if group != "given" or ISSUED.fullmatch(m[group]) or (_names_credential(m["name"]) and len(m[group]) >= 8):
+                found.append(m.span(group))
+    apart: list[tuple[int, int]] = []
+    for span in sorted(found):
+        if not apart or span[0] >= apart[-1][1]:
+            apart.append(span)
+    return apart
+
+
 def find_values(text: str) -> list[tuple[int, int]]:
-    """Start and end of every value in a text that has the shape of a secret."""
-    found = []
+    """Start and end of every value in a text that has the shape of a secret, without overlaps."""
+    enclosed, at, found = _enclosed_values(text), 0, []
     for m in _VALUE.finditer(text):
         group = "given" if m["given"] else "run"
-        value = m[group]
-        named = group == "given" and any(w in m["name"].lower() for w in CREDENTIAL_WORDS)
+        value, (start, end) = m[group], m.span(group)
+        while at < len(enclosed) and enclosed[at][1] <= start:
+            at += 1
+        if at < len(enclosed) and enclosed[at][0] < end:
+            continue
+        named = group == "given" and _names_credential(m["name"])
         if named or ISSUED.fullmatch(value) or (len(value) >= 14 and any(c.isdigit() for c in value)):
-            found.append(m.span(group))
-    return found
+            found.append((start, end))
+    return sorted(found + enclosed)
 
 
 def common_words(docs: DataFrame, n: int = DICTIONARY_WORDS) -> frozenset[str]:

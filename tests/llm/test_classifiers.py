@@ -90,6 +90,21 @@ def findings(make_docs, odd_rows):
     return make_docs(rows)
 
 
+def test_forms_of_secrets():
+    # All keys and passwords are made up for this test.
+    key, long = made_up_key(random.Random(1)), "aB3" * 200
+    block = f"-----BEGIN RSA PRIVATE KEY-----\n{'Qx7+' * 16}\n{'Zk9/' * 16}\n-----END RSA PRIVATE KEY-----"
+    forms = [("see https://a.example/?page=2&api_key=", "k3Jx92mQpL7w", "&x=1 now"), ("postgres://user:", "pa55", "@host/db"),
+             ("url=mongodb+srv://app:", "Tr0ub4dor&3x", "@host:27017/db"), ("https://a.example/files/", key, "/list"),
+             ('{"password": "', "S3cr3t!pass", '"}'), ("", block, " end"), ("token=", "k3Jx92mQpL7w" + long, " end")]
+    for before, value, after in forms:
+        spans = secrets.find_values(before + value + after)
+        assert spans == [(len(before), len(before) + len(value))]
+        assert secrets._label(value, before) == 1
+    link = "https://a.example/2024/page?id=12345678"
+    assert [secrets._label(link[a:b], link[:a]) for a, b in secrets.find_values(link)] == [0]
+
+
 def test_secrets_are_told_from_numbers(findings):
     out = secrets.scan_secrets(findings).collect()
     assert {r["doc_id"] for r in out} == set(range(100, 220))
