@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -106,11 +107,18 @@ def count_copies(rows: np.ndarray, hashed: np.ndarray) -> tuple[np.ndarray, np.n
     order = np.argsort(hashed)
     same = hashed[order[1:]] == hashed[order[:-1]]
     # Rows that differ in spite of equal hashes stay apart.
-    same &= (rows[order[1:]] == rows[order[:-1]]).all(1)
+    at = np.flatnonzero(same)
+    same[at] = (rows[order[at + 1]] == rows[order[at]]).all(1)
     starts = np.flatnonzero(np.append(True, ~same)[:len(order)])
     return order[starts], np.diff(np.append(starts, len(order)))
 
 
+def _cut(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of consecutive stretches of ``values``."""
+    offsets = np.append(starts, ends[-1:]) * (values.nbytes // max(len(values), 1))
+    return pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
 def deal_suffixes(docs: DataFrame, groups: np.ndarray) -> DataFrame:
     """Suffixes packed by group: a vocabulary, places in it, how often each occurs and how many words chose its group."""
     counters = np.uint64(groups.shape[1])
@@ -126,19 +134,40 @@ def deal_suffixes(docs: DataFrame, groups: np.ndarray) -> DataFrame:
                     break
                 group[open_], depth[open_] = groups[k][(running[kept[open_], k] % counters).astype(np.int64)], k + 1
             order = np.argsort(group, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if len(order) else ():
-                used = np.zeros(len(words) + 1, bool)
-                used[rows[part]] = True
-                used[0] = True
-                places = np.cumsum(used, dtype=np.int32) - 1
-                vocabulary = b"\n".join([words[i - 1] for i in np.flatnonzero(used)[1:].tolist()])
-                values = [[vocabulary], [places[rows[part]].astype("<i4").tobytes()], [copies[part].astype("<i8").tobytes()], [depth[part].tobytes()]]
-                yield pa.RecordBatch.from_arrays([pa.array([group[part[0]]], pa.int64()), *(pa.array(v, pa.binary()) for v in values)],
-                                                 ["group", "words", "suffixes", "copies", "depths"])
+            rows, group, copies, depth = rows[order], group[order], copies[order].astype("<u4"), depth[order]
+            used, places = np.zeros(len(words) + 1, bool), np.zeros(len(words) + 1, np.int32)
+            ends = np.append(np.flatnonzero(np.diff(group)) + 1, len(group)) if len(group) else np.zeros(0, np.int64)
+            starts = np.append(0, ends[:-1])[:len(ends)]
+            vocabularies = []
+            for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
+                part = rows[start:end]
+                used[part] = True
+                used[0] = False
+                own = np.flatnonzero(used)
+                used[own], places[own] = False, np.arange(1, len(own) + 1)
+                rows[start:end] = places[part]
+                vocabularies.append(own - 1)
+            sizes = np.append(0, np.cumsum([len(v) for v in vocabularies])).astype(np.int32)
+            listed = pa.array(words, pa.binary()).take(pa.array(np.concatenate([np.zeros(0, np.int64), *vocabularies])))
+            width = "<u2" if len(rows) and rows.max() < 1 << 16 else "<u4"
+            packed = (_cut(values, starts, ends) for values in (rows.astype(width), copies, depth))
+            yield pa.RecordBatch.from_arrays([pa.array(group[starts]), pc.binary_join(pa.ListArray.from_arrays(pa.array(sizes), listed), b"\n"), *packed],
+                                             ["group", "words", "suffixes", "copies", "depths"])
 
     return map_batches(docs, deal, "group long, words binary, suffixes binary, copies binary, depths binary")
 
 
+def number_nodes(keys: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``keys``, all below ``limit``, in ascending order, and the place of each key among them."""
+    if limit > 8 * len(keys):
+        return np.unique(keys, return_inverse=True)
+    place = np.zeros(limit, np.int64)
+    place[keys] = 1
+    nodes = np.flatnonzero(place)
+    place[nodes] = np.arange(len(nodes))
+    return nodes, place[keys]
+
+
 PHRASES = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())])
 
 
@@ -147,30 +176,36 @@ def count_subtrees(group: pa.Table, least: int) -> pa.Table:
 
     The root of a language, and beginnings that other groups hold too, are returned whatever their count.
     """
-    number: dict[bytes, int] = {}
-    parts = []
-    for words, places in zip(group["words"].to_pylist(), group["suffixes"].to_pylist(), strict=True):
-        own = np.array([0, *(number.setdefault(w, len(number) + 1) for w in words.split(b"\n"))], np.int32)
-        parts.append(own[np.frombuffer(places, "<i4").reshape(-1, MAX_WORDS + 1)])
-    vocabulary = [b"", *number]
-    rows = np.concatenate(parts)
-    copies = np.concatenate([np.frombuffer(c, "<i8") for c in group["copies"].to_pylist()])
-    depths = np.concatenate([np.frombuffer(d, np.uint8) for d in group["depths"].to_pylist()])
-    node, texts, languages, out = np.zeros(len(rows), np.int64), [b""], [b""], []
+    depths = [np.frombuffer(d, np.uint8) for d in group["depths"].to_pylist()]
+    listed = pc.split_pattern(group["words"].combine_chunks(), b"\n")
+    numbered = listed.flatten().dictionary_encode()
+    vocabulary, numbers = numbered.dictionary, numbered.indices.to_numpy() + 1
+    symbols = len(vocabulary) + 1
+    parts, at = [], 0
+    for size, places, n in zip(pc.list_value_length(listed).to_pylist(), group["suffixes"].to_pylist(), map(len, depths), strict=True):
+        own = np.append(0, numbers[at:at + size])
+        parts.append(own[np.frombuffer(places, f"<u{len(places) // n // (MAX_WORDS + 1)}")].reshape(n, -1))
+        at += size
+    rows, depths = np.concatenate(parts), np.concatenate(depths)
+    copies = np.concatenate([np.frombuffer(c, "<u4") for c in group["copies"].to_pylist()])
+    node, parents, texts, languages, out = np.zeros(len(rows), np.int64), 1, [b""], [b""], []
     for level in range(MAX_WORDS + 1):
-        nodes, first, node = np.unique(node * len(vocabulary) + rows[:, level], return_index=True, return_inverse=True)
+        nodes, node = number_nodes(node * symbols + rows[:, level], parents * symbols)
         total = np.bincount(node, weights=copies, minlength=len(nodes)).astype(np.int64)
-        kept = ((total >= least) | (depths[first] > level)) & (nodes % len(vocabulary) > 0)
-        parents, words = np.divmod(nodes[kept], len(vocabulary))
+        shared = np.zeros(len(nodes), bool)
+        shared[node] = depths > level
+        kept = ((total >= least) | shared) & (nodes % symbols > 0)
+        above, last = np.divmod(nodes[kept], symbols)
+        above, last = above.tolist(), vocabulary.take(pa.array(last - 1)).to_pylist()
         if level:
-            languages = [languages[p] for p in parents.tolist()]
-            texts = [texts[p] + b" " + vocabulary[w] if level > 1 else vocabulary[w] for p, w in zip(parents.tolist(), words.tolist(), strict=True)]
+            languages = [languages[p] for p in above]
+            texts = [texts[p] + b" " + word if level > 1 else word for p, word in zip(above, last, strict=True)]
         else:
-            languages, texts = [vocabulary[w][1:] for w in words.tolist()], [b""] * len(words)
+            languages, texts = [name[1:] for name in last], [b""] * len(last)
         out.append(pa.table([pa.array(languages, pa.binary()).cast(pa.string()), pa.array(texts, pa.binary()).cast(pa.string()),
                              np.full(len(texts), level, np.int32), total[kept]], schema=PHRASES))
         alive = kept[node]
-        node = (np.cumsum(kept) - 1)[node[alive]]
+        node, parents = (np.cumsum(kept) - 1)[node[alive]], len(texts)
         rows, copies, depths = rows[alive], copies[alive], depths[alive]
         if not len(rows):
             break
@@ -187,7 +222,8 @@ def phrase_counts(docs: DataFrame, least: int = MIN_COUNT) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Words take about 6 bytes; the number of counters only decides how evenly groups are filled.
     counters = 1 << int(np.ceil(np.log2(COUNTERS_PER_GROUP * (1 + size / 6 / TASK_SUFFIXES))))
-    packed = deal_suffixes(docs, plan_groups(count_beginnings(docs, counters)))
+    groups = plan_groups(count_beginnings(docs, counters))
+    packed = deal_suffixes(docs, groups).repartition(int(groups.max()) + 1, "group")
     found = packed.groupBy("group").applyInArrow(lambda group: count_subtrees(group, least), "lang string, phrase string, words int, n long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("words") == 0) | (F.col("n") >= least))
 
