@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,107 +19,53 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netprism.llm.common import documents, map_batches
+from netprism.llm.word_tokens import word_encoder
 from netprism.session import checkpoint_root
 
 END_ID = 1
 #: Ids in a shard before a new one starts; one document is never split.
 SHARD_IDS = 2_000_000
-#: Passes over a shard, and the least count of a pair that gets a rule.
-PASSES, MIN_PAIRS = 8, 24
+#: The least count of a pair that gets a rule.
+MIN_PAIRS = 24
 _BINS = 1 << 20
-#: Chunks of text whose ids a task remembers.
-_CACHE = 400_000
-
-
-class ChunkEncoder:
-    """Token ids of texts, encoded once for each different chunk between spaces and line feeds.
-
-    For tokenizers that split at white space and drop it, the ids of a text are those of its chunks.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._known: dict[str, bytes] = {}
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
-        self._ends_word[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        chunks = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self._known) > _CACHE:
-            self._known.clear()
-        new = set().union(*chunks).difference(self._known)
-        words = [c for c in new if c.isascii() and c.isalpha()]
-        for at in range(0, len(words), 5000):
-            part = words[at:at + 5000]
-            ids = np.array(self._tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            ends = (np.flatnonzero(self._ends_word[ids]) + 1) * 4
-            # A tokenizer without end-of-word tokens, or one that splits words, gets each word by itself.
-            if len(ends) == len(part):
-                data = ids.tobytes()
-                self._known.update(zip(part, map(data.__getitem__, map(slice, [0, *ends[:-1].tolist()], ends.tolist())), strict=True))
-        new = [c for c in new if c not in self._known]
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(part, found, strict=True))
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, c)), "<u4") for c in chunks]
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> ChunkEncoder:
-    """One encoder for each Python process, which serves many tasks."""
-    return ChunkEncoder(tokenizer_file)
 
 
 def compress(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Symbols and rules of a sequence of ids; rule i gives the two symbols that symbol ``base + i`` stands for,
     where ``base`` is one more than the largest id.
 
-    Each pass counts pairs in a table of fixed size, gives a rule to one frequent pair of each of its
-    fields, and replaces the pairs from left to right. Expanding the symbols gives back the ids exactly.
+    Each pass gives a rule to every pair that occurs ``MIN_PAIRS`` times and replaces such pairs from left to right,
+    until none is left. Expanding the symbols gives back the ids exactly.
     """
     symbols = ids.astype(np.uint32)
     base = int(symbols.max()) + 1 if len(symbols) else 0
-    # All symbols fit in 16 bits if the ids leave room for rules.
-    room = (1 << 16) - base if base < 60_000 else 1 << 20
     rules = np.zeros((0, 2), np.uint32)
-    for _ in range(PASSES):
-        if len(symbols) < 2 or len(rules) >= room:
-            break
+    while len(symbols) > 1:
+        # Counts in a table of fixed size leave out most rare pairs before pairs are counted exactly.
         field = ((symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:]) * np.uint32(0x85EBCA77) >> np.uint32(12)).astype(np.int32)
-        count = np.bincount(field, minlength=_BINS)
-        chosen = np.flatnonzero(count >= MIN_PAIRS)
-        left = room - len(rules)
-        # Later passes need symbols too: one pass takes at most half of what is left.
-        if len(chosen) > max(1, left // 2):
-            chosen = chosen[np.argsort(-count[chosen], kind="stable")[:max(1, left // 2)]]
-        if not len(chosen):
+        at = np.flatnonzero((np.bincount(field, minlength=_BINS) >= MIN_PAIRS)[field])
+        pairs, number, count = np.unique(symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1], return_inverse=True, return_counts=True)
+        if not (count >= MIN_PAIRS).any():
             break
-        rule = np.full(_BINS, -1, np.int32)
-        rule[chosen] = np.arange(len(chosen))
-        number = rule[field]
-        at = np.flatnonzero(number >= 0)
-        number = number[at]
-        # One pair holds each field. It may be a rare one among several, and then gets no rule.
-        place = np.zeros(len(chosen), np.int64)
-        place[number] = at
-        first, second = symbols[place], symbols[place + 1]
-        same = (symbols[at] == first[number]) & (symbols[at + 1] == second[number])
-        at, number = at[same], number[same]
-        often = np.bincount(number, minlength=len(chosen))[number] >= MIN_PAIRS // 2
-        at, number = at[often], number[often]
+        often = count[number] >= MIN_PAIRS
+        chosen, kept = at[often], number[often]
         # Of pairs that overlap in a run, every second one is replaced.
-        starts = np.append(True, np.diff(at) > 1)[:len(at)]
-        run = np.maximum.accumulate(np.where(starts, np.arange(len(at)), 0))
-        kept = (np.arange(len(at)) - run) % 2 == 0
-        at, number = at[kept], number[kept]
-        used = np.flatnonzero(np.bincount(number, minlength=len(chosen)))
-        place[used] = np.arange(len(used))
-        symbols[at] = base + len(rules) + place[number]
-        rules = np.concatenate([rules, np.stack([first[used], second[used]], axis=1)])
+        starts = np.append(True, np.diff(chosen) > 1)
+        run = np.maximum.accumulate(np.where(starts, np.arange(len(chosen)), 0))
+        second = (np.arange(len(chosen)) - run) % 2 == 0
+        chosen, kept = chosen[second], kept[second]
+        worth = np.bincount(kept, minlength=len(pairs))[kept] >= MIN_PAIRS // 2
+        if worth.any():
+            at, number = chosen[worth], kept[worth]
+        else:
+            # Every pair lost most of its places to others: the most frequent one goes first, alone.
+            at = at[number == count.argmax()]
+            first = np.append(True, np.diff(at) > 1)
+            at = at[(np.arange(len(at)) - np.maximum.accumulate(np.where(first, np.arange(len(at)), 0))) % 2 == 0]
+            number = np.full(len(at), count.argmax())
+        used, number = np.unique(number, return_inverse=True)
+        symbols[at] = base + len(rules) + number
+        rules = np.concatenate([rules, np.stack([pairs[used] >> np.uint64(32), pairs[used] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32)])
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
@@ -169,13 +114,12 @@ SHARD_SCHEMA = ("before long, doc_ids array<long>, sizes array<long>, n_ids long
                 "rules binary, lengths binary")
 
 
-def _pack(before: int, doc_ids: list, parts: list[np.ndarray]) -> pa.RecordBatch:
+def _pack(before: int, doc_ids: list, sizes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     """One shard; ``before`` counts the ids that its task has written in earlier shards."""
-    ids = np.concatenate(parts)
     symbols, rules = compress(ids)
     base = int(ids.max()) + 1
     width = 2 if base + len(rules) <= 1 << 16 else 4
-    row = {"before": before, "doc_ids": doc_ids, "sizes": [len(p) for p in parts], "n_ids": len(ids), "base": base, "width": width,
+    row = {"before": before, "doc_ids": doc_ids, "sizes": sizes, "n_ids": len(ids), "base": base, "width": width,
            "symbols": symbols.astype(f"<u{width}").tobytes(), "rules": rules.astype("<u4").tobytes(),
            "lengths": rule_lengths(rules, base).astype("<i8").tobytes()}
     types = [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 3]
@@ -190,21 +134,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
-        before, doc_ids, parts, size = 0, [], [], 0
+        encoder = word_encoder(tokenizer_file)
+        before, doc_ids, parts, sizes = 0, [], [], np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode([t or "" for t in part.column(1).to_pylist()]),
-                                       strict=True):
-                    doc_ids.append(doc_id)
-                    parts.append(np.append(ids, np.uint32(end_id)))
-                    size += len(parts[-1])
-                    if size >= SHARD_IDS:
-                        yield _pack(before, doc_ids, parts)
-                        before, doc_ids, parts, size = before + size, [], [], 0
-        if parts:
-            yield _pack(before, doc_ids, parts)
+                ids, own = encoder.encode([t or "" for t in part.column(1).to_pylist()])
+                parts.append(np.insert(ids, np.cumsum(own), end_id))
+                doc_ids += part.column(0).to_pylist()
+                sizes = np.append(sizes, own + 1)
+                while len(full := np.flatnonzero(np.cumsum(sizes) >= SHARD_IDS)):
+                    held, n = np.concatenate(parts), int(full[0]) + 1
+                    size = int(sizes[:n].sum())
+                    yield _pack(before, doc_ids[:n], sizes[:n], held[:size])
+                    before, doc_ids, parts, sizes = before + size, doc_ids[n:], [held[size:]], sizes[n:]
+        if doc_ids:
+            yield _pack(before, doc_ids, sizes, np.concatenate(parts))
 
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
                .sortWithinPartitions("doc_id", F.xxhash64("text")))

@@ -70,7 +70,11 @@ def test_grammar_round_trip_and_random_access():
     symbols, rules = token_files.compress(ids)
     assert len(symbols) < len(ids) / 3
     assert np.array_equal(token_files.expand(symbols, rules, int(ids.max()) + 1), ids)
-    shard = {n: c[0].as_py() for n, c in zip(token_files._pack(0, [1], [ids]).schema.names, token_files._pack(0, [1], [ids]).columns, strict=True)}
+    # No pair is left that occurs often enough for a rule.
+    _, count = np.unique(np.stack([symbols[:-1], symbols[1:]]), axis=1, return_counts=True)
+    assert count.max() < token_files.MIN_PAIRS
+    packed = token_files._pack(0, [1], np.array([len(ids)]), ids)
+    shard = {n: c[0].as_py() for n, c in zip(packed.schema.names, packed.columns, strict=True)}
     for start, stop in ((0, 1), (5, 6), (1234, 2345), (len(ids) - 3, len(ids))):
         assert np.array_equal(token_files.read_ids(shard, start, stop), ids[start:stop])
 
