@@ -21,7 +21,7 @@ from netprism.operators.relational import broadcast_if_small, materialize
 #: Words in the longest phrase, and the least count of a phrase.
 MAX_WORDS, MIN_COUNT = 5, 100
 #: Suffixes that one task holds, and bytes of text that are turned into suffixes at once.
-TASK_SUFFIXES, SLICE_BYTES = 1_000_000, 8_000_000
+TASK_SUFFIXES, SLICE_BYTES = 1_000_000, 3_000_000
 #: Counters for beginnings, for each group that the corpus needs.
 COUNTERS_PER_GROUP = 64
 
