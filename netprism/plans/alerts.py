@@ -40,15 +40,24 @@ WHERE ts < TIMESTAMP '2026-03-23 00:00:00'
 """
 
 
+def known_keys(baseline: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sources of a baseline of relationships, and its destination ports with their relationships."""
+    return baseline.select("src_addr").distinct(), baseline.groupBy("dst_port").agg(F.count(F.lit(1)).alias("relationships"))
+
+
 def score_novelty(scored: DataFrame, baseline: DataFrame) -> DataFrame:
-    """Levels 1-3 for distinct scored relationships against a baseline of relationships.
+    """Levels 1-3 for distinct scored relationships against a baseline of relationships."""
+    return score_against(scored, *known_keys(baseline))
+
+
+def score_against(scored: DataFrame, sources: DataFrame, ports: DataFrame) -> DataFrame:
+    """Levels 1-3 for distinct scored relationships against the ``known_keys`` of a baseline.
 
     ``baseline_matches`` is, for level 1, the number of distinct baseline relationships with that
     destination port, and 0 otherwise.
     """
-    sources = baseline.select("src_addr").distinct().withColumn("_known_src", F.lit(True))
-    ports = (baseline.groupBy("dst_port").agg(F.count(F.lit(1)).alias("_port_rels"))
-             .withColumn("_known_port", F.lit(True)))
+    sources = sources.withColumn("_known_src", F.lit(True))
+    ports = ports.withColumnRenamed("relationships", "_port_rels").withColumn("_known_port", F.lit(True))
     j = (scored.join(sources, "src_addr", "left")
          .join(broadcast_if_small(ports, 100_000), "dst_port", "left"))
     ks = F.coalesce(F.col("_known_src"), F.lit(False))

@@ -6,33 +6,34 @@ committed batch:
 
 * ``stream_flow_ingest``, ``stream_relationships`` and ``stream_novelty_alerts`` deduplicate with
   state bounded by an event-time watermark and write through the exactly-once file sink.
-* ``stream_hourly_port_profile`` and ``stream_band_alerts`` keep the stream's unique flows in a
-  store (one folder per micro-batch, rewritten whole if the batch is replayed) and write an hour
-  only once it is closed: its end lies before the watermark of the previous batch, so no later
-  row can reach it. ``flush_*`` writes the hours still open once the feed is complete.
+* ``stream_hourly_port_profile`` and ``stream_band_alerts`` aggregate the deduplicated flows by hour
+  in the same query. Spark's state holds the open hours, and an hour leaves it once, when the
+  watermark has passed its end and no later row can reach it.
 
 The watermark delay is three days plus two hours of margin: flows landing up to three days after
-their start are still counted in their own hour.
+their start are still counted in their own hour. A record without a ``flow_id`` is a heartbeat: it
+is no flow, but moves time on. ``close_feed`` lands two of them to close the last hours of a
+feed that has ended.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netprism.functions.text import digits_long
-from netprism.functions.time import hour_floor
 from netprism.operators import timeseries as TS
-from netprism.plans.alerts import score_novelty
+from netprism.plans.alerts import known_keys, score_against
+from netprism.plans.common import Z95, ts_literal
 from netprism.plans.ingest import typed_flows, with_partition_columns
 from netprism.sources.tables import NETFLOW_SCHEMA
 
 LATE_DELAY_HOURS = 74
 LATE_DELAY = f"{LATE_DELAY_HOURS} hours"
+#: Tasks that write one hour's flows of a micro-batch, and so the files it gets.
+TASKS_PER_HOUR = 4
 
 
 def flow_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -42,6 +43,15 @@ def flow_stream(spark: SparkSession, source_dir: str, files_per_batch: int | Non
     return reader.parquet(source_dir)
 
 
+def close_feed(spark: SparkSession, source_dir: str, last_hour: str) -> None:
+    """Land the heartbeats that close every hour up to ``last_hour`` at the next run."""
+    last = dt.datetime.fromisoformat(last_hour)
+    beats = [(t,) for t in (last, last + dt.timedelta(hours=LATE_DELAY_HOURS + 2))]
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in NETFLOW_SCHEMA if f.name != "ts"]
+    (spark.createDataFrame(beats, "ts timestamp_ntz").select("ts", *empty).select(*NETFLOW_SCHEMA.names)
+     .coalesce(1).write.mode("append").parquet(source_dir))
+
+
 def event_time(col: str) -> F.Column:
     """A zone-less UTC wall time as the instant it denotes (watermarks need that type; the session
     time zone is UTC)."""
@@ -49,9 +59,10 @@ def event_time(col: str) -> F.Column:
 
 
 def unique_flows(rows: DataFrame) -> DataFrame:
-    """Streaming deduplication of re-delivered flows; state is dropped once the watermark passes."""
-    return (rows.withColumn("_event_ts", event_time("ts")).withWatermark("_event_ts", LATE_DELAY)
-            .dropDuplicates(["flow_id", "_event_ts"]).drop("_event_ts"))
+    """Streaming deduplication of re-delivered flows by ``flow_id`` and ``event_ts``, the time of ``ts``;
+    state is dropped once the watermark passes."""
+    return (rows.withColumn("event_ts", event_time("ts")).withWatermark("event_ts", LATE_DELAY)
+            .dropDuplicates(["flow_id", "event_ts"]))
 
 
 def _run(writer, available_now: bool, path: str | None = None):
@@ -65,9 +76,10 @@ def _run(writer, available_now: bool, path: str | None = None):
 def stream_flow_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                        files_per_batch: int | None = None, available_now: bool = True):
     """Append each newly landed flow once to the flow table, partitioned by date and hour."""
-    flows = with_partition_columns(typed_flows(unique_flows(flow_stream(spark, source_dir, files_per_batch))))
-    # One file per date and hour partition per micro-batch instead of one per task.
-    flows = flows.repartition("date", "hr")
+    rows = flow_stream(spark, source_dir, files_per_batch).where("flow_id is not null")
+    flows = with_partition_columns(typed_flows(unique_flows(rows)))
+    # A few files for each date and hour of a micro-batch instead of one per task, and no hour in one task.
+    flows = flows.repartition("date", "hr", F.pmod(F.xxhash64("flow_id"), F.lit(TASKS_PER_HOUR)))
     writer = (flows.writeStream.format("parquet").outputMode("append").partitionBy("date", "hr")
               .option("checkpointLocation", checkpoint_dir))
     return _run(writer, available_now, table_dir)
@@ -75,7 +87,7 @@ def stream_flow_ingest(spark: SparkSession, source_dir: str, table_dir: str, che
 
 def relationships_stream(rows: DataFrame) -> DataFrame:
     """Each hourly relationship once; late rows up to the watermark still count in their hour."""
-    rel = rows.select(event_time("ts").alias("_event_ts"), "src_addr", "dst_addr", "dst_port")
+    rel = rows.where("flow_id is not null").select(event_time("ts").alias("_event_ts"), "src_addr", "dst_addr", "dst_port")
     rel = rel.withColumn("_event_hour", F.date_trunc("hour", "_event_ts"))
     return (rel.withWatermark("_event_hour", LATE_DELAY)
             .dropDuplicates(["_event_hour", "src_addr", "dst_addr", "dst_port"])
@@ -89,181 +101,72 @@ def stream_relationships(spark: SparkSession, source_dir: str, out_dir: str, che
     return _run(writer, available_now, out_dir)
 
 
-def stream_novelty_alerts(spark: SparkSession, source_dir: str, baseline: DataFrame, scoring_start: str,
+def store_baseline(baseline: DataFrame, path: str) -> None:
+    """Write what novelty scoring needs of the baseline: its sources, and its ports with their relationships."""
+    sources, ports = known_keys(baseline)
+    sources.write.parquet(f"{path}/sources")
+    ports.write.parquet(f"{path}/ports")
+
+
+def stream_novelty_alerts(spark: SparkSession, source_dir: str, baseline_dir: str, scoring_start: str,
                           out_dir: str, checkpoint_dir: str, files_per_batch: int | None = None,
                           available_now: bool = True):
-    """Levels 1-3 for each new relationship at or after ``scoring_start`` against a static baseline
-    of relationships (stream-static left joins); each alert is written once."""
-    rows = flow_stream(spark, source_dir, files_per_batch).where(
-        F.col("ts") >= F.lit(scoring_start).cast("timestamp_ntz"))
-    alerts = score_novelty(relationships_stream(rows), baseline)
+    """Levels 1-3 for each new relationship at or after ``scoring_start`` against the baseline that
+    ``store_baseline`` wrote (stream-static left joins); each alert is written once."""
+    rows = flow_stream(spark, source_dir, files_per_batch).where(F.col("ts") >= ts_literal(scoring_start))
+    alerts = score_against(relationships_stream(rows), spark.read.parquet(f"{baseline_dir}/sources"),
+                           spark.read.parquet(f"{baseline_dir}/ports"))
     writer = alerts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now, out_dir)
 
 
-# ---------------------------------------------------------------- closed-hour jobs
-
-
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-#: Hour partition keys carry a letter so partition discovery keeps them as text.
-HOUR_KEY_FORMAT = ("'h'yyyyMMddHH", "h%Y%m%d%H")
-
-
-def _hour_key(col) -> F.Column:
-    return F.date_format(col, HOUR_KEY_FORMAT[0])
-
-
-class _ClosedHourStore:
-    """Unique flows of a stream: one folder per micro-batch, partitioned by hour, plus each batch's
-    latest event time. Readers prune to the hours they need through the hour partitions."""
-
-    def __init__(self, root: str):
-        self.flows = os.path.join(root, "unique_flows")
-        self.marks = os.path.join(root, "batch_marks")
-
-    def add(self, batch: DataFrame, batch_id: int, columns: list[str]) -> None:
-        b = batch.select(*columns).withColumn("hour", hour_floor("ts")).withColumn("hour_key", _hour_key("hour"))
-        # One file per hour partition of the batch (a micro-batch holds a few hours' worth of data).
-        b.repartition("hour_key").write.mode("overwrite").partitionBy("hour_key").parquet(
-            f"{self.flows}/batch={batch_id}")
-        mark = b.agg(F.max("ts").alias("max_ts")).withColumn("batch", F.lit(batch_id))
-        mark.write.mode("overwrite").parquet(f"{self.marks}/batch={batch_id}")
-
-    def read(self, spark: SparkSession, from_key: str | None = None) -> DataFrame | None:
-        flows = _read_if_exists(spark, self.flows)
-        if flows is not None and from_key is not None:
-            flows = flows.where(F.col("hour_key") >= from_key)
-        return flows
-
-    def closed_limit(self, spark: SparkSession, batch_id: int) -> dt.datetime | None:
-        """End of the last closed hour: the previous batches' latest event time minus the delay."""
-        marks = _read_if_exists(spark, self.marks)
-        if marks is None:
-            return None
-        prev = marks.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
-        return None if prev is None else prev - dt.timedelta(hours=LATE_DELAY_HOURS)
-
-
-def _last_written_key(spark: SparkSession, path: str) -> str | None:
-    done = _read_if_exists(spark, path)
-    return None if done is None else done.agg(F.max("hour_key")).first()[0]
-
-
-def _next_key(key: str | None, back_hours: int = 0) -> str | None:
-    if key is None:
-        return None
-    t = dt.datetime.strptime(key, HOUR_KEY_FORMAT[1]) + dt.timedelta(hours=1 - back_hours)
-    return t.strftime(HOUR_KEY_FORMAT[1])
-
-
-def _append_hours(df: DataFrame, path: str) -> None:
-    """Write whole hours; a replayed hour replaces its own partition (dynamic overwrite)."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.withColumn("hour_key", _hour_key("hour")).repartition("hour_key").write.mode("overwrite")
-         .partitionBy("hour_key").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
+def _hour(window: str = "window") -> F.Column:
+    return F.col(f"{window}.start").cast("timestamp_ntz").alias("hour")
 
-def _closed(flows: DataFrame, limit: dt.datetime | None) -> DataFrame:
-    if limit is None:
-        return flows
-    return flows.where(F.col("hour") + F.expr("INTERVAL 1 HOUR") <= F.lit(limit).cast("timestamp_ntz"))
 
+def hourly_profile(rows: DataFrame) -> DataFrame:
+    """Byte and duration statistics per hour and destination port of each distinct flow."""
+    duration = F.coalesce(digits_long("duration_ms"), F.lit(0))
+    return (unique_flows(rows).groupBy(F.window("event_ts", "1 hour"), "dst_port")
+            .agg(F.count("flow_id").alias("flows"), F.min("bytes").alias("bytes_min"), F.max("bytes").alias("bytes_max"),
+                 F.count("bytes").alias("bytes_count"), F.avg("bytes").alias("bytes_mean"), F.avg(duration).alias("duration_mean"))
+            .where("flows > 0")
+            .select(_hour(), "dst_port", "bytes_min", "bytes_max", "bytes_count", F.bround("bytes_mean", 2).alias("bytes_mean"),
+                    F.bround("duration_mean", 2).alias("duration_mean")))
 
-def profile_of(flows: DataFrame) -> DataFrame:
-    return (flows.withColumn("_dur", F.coalesce(digits_long("duration_ms"), F.lit(0))).groupBy("hour", "dst_port")
-            .agg(F.min("bytes").alias("bytes_min"), F.max("bytes").alias("bytes_max"),
-                 F.count("bytes").alias("bytes_count"), F.bround(F.avg("bytes"), 2).alias("bytes_mean"),
-                 F.bround(F.avg("_dur"), 2).alias("duration_mean")))
 
-
-PROFILE_COLUMNS = ["flow_id", "ts", "dst_port", "bytes", "duration_ms"]
-
-
-def _write_profile_hours(spark: SparkSession, store: _ClosedHourStore, out_dir: str,
-                         limit: dt.datetime | None) -> None:
-    """Write the hours closed before ``limit`` that are not written yet; None writes every hour."""
-    flows = store.read(spark, _next_key(_last_written_key(spark, out_dir)))
-    if flows is None:
-        return
-    # Copies of one flow that reached different batches (across a restart) count once.
-    prof = profile_of(_closed(flows, limit).dropDuplicates(["flow_id"]))
-    if prof.limit(1).count():
-        _append_hours(prof, out_dir)
-
-
-def stream_hourly_port_profile(spark: SparkSession, source_dir: str, work_dir: str, checkpoint_dir: str,
+def stream_hourly_port_profile(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                                files_per_batch: int | None = None, available_now: bool = True):
-    """Keep the hourly port profile current: each micro-batch adds its unique flows to the store and
-    writes the profile of every hour that has closed since."""
-    store = _ClosedHourStore(os.path.join(work_dir, "store"))
-    out_dir = os.path.join(work_dir, "profile")
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        store.add(batch, batch_id, PROFILE_COLUMNS)
-        limit = store.closed_limit(batch.sparkSession, batch_id)
-        if limit is not None:
-            _write_profile_hours(batch.sparkSession, store, out_dir, limit)
-
-    rows = unique_flows(flow_stream(spark, source_dir, files_per_batch))
-    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, available_now)
-
-
-def flush_hourly_port_profile(spark: SparkSession, work_dir: str) -> None:
-    """Write every hour still open, once the feed is known to be complete."""
-    store = _ClosedHourStore(os.path.join(work_dir, "store"))
-    _write_profile_hours(spark, store, os.path.join(work_dir, "profile"), None)
-
+    """Append the profile of every hour to ``out_dir`` once the hour has closed."""
+    profile = hourly_profile(flow_stream(spark, source_dir, files_per_batch))
+    writer = profile.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    return _run(writer, available_now, out_dir)
 
-def read_hourly_port_profile(spark: SparkSession, work_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(work_dir, "profile")).drop("hour_key")
 
+def _evaluate_hours(closed: DataFrame, batch_id: int, model: DataFrame, span_start: str, scoring_start: str, work_dir: str) -> None:
+    """Keep the counts of the hours that closed in this batch and write their bands.
 
-def _evaluate_band_hours(spark: SparkSession, store: _ClosedHourStore, out_dir: str, model: DataFrame,
-                         span_start: str, scoring_start: str, limit: dt.datetime | None, p: int = 3) -> None:
-    """Evaluate the closed hours not yet written, reading only them and their ``p`` lag hours."""
-    last_key = _last_written_key(spark, out_dir)
-    first_new = _next_key(last_key) or dt.datetime.fromisoformat(scoring_start).strftime(HOUR_KEY_FORMAT[1])
-    flows = store.read(spark, _next_key(first_new, back_hours=p + 1))
-    if flows is None:
-        return
-    flows = _closed(flows, limit).dropDuplicates(["flow_id"])
-    counts = flows.groupBy("hour").agg(F.count(F.lit(1)).alias("y")).withColumn("series", F.lit(0))
-    last = counts.agg(F.max("hour")).first()[0]
-    if last is None:
-        return
-    if limit is not None:
-        last = min(last, (limit - dt.timedelta(hours=1)).replace(minute=0, second=0, microsecond=0))
-    lo = max(dt.datetime.strptime(first_new, HOUR_KEY_FORMAT[1]) - dt.timedelta(hours=p),
-             dt.datetime.fromisoformat(span_start))
-    hours = int((last - lo).total_seconds() // 3600) + 1
-    if hours <= 0:
+    Both go to a folder of the batch, which a replay of the batch replaces, so no stop can skip or repeat an hour.
+    Hours without a row had no flows.
+    """
+    spark = closed.sparkSession
+    closed.coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/hours/batch={batch_id}")
+    counts = spark.read.schema("hour timestamp_ntz, y bigint, batch bigint").parquet(f"{work_dir}/hours").where(F.col("batch") <= batch_id)
+    done, last = counts.agg(F.max(F.when(F.col("batch") < batch_id, F.col("hour"))), F.max(F.when(F.col("batch") == batch_id, F.col("hour")))).first()
+    first, lags = dt.datetime.fromisoformat(scoring_start), model.select(F.max(F.size("coef"))).first()[0] - 1
+    if done is not None:
+        first = max(first, done + dt.timedelta(hours=1))
+    if last is None or last < first:
         return
-    series = TS.zero_filled(counts, ["series"], lo.isoformat(sep=" "), hours,
-                            key_values=counts.select("series").distinct())
-    lagged = TS.add_lags(series, ["series"], "t", "y", list(range(1, p + 1)))
-    xs = [F.lit(1.0)] + [F.col(f"lag{i}") for i in range(1, p + 1)]
-    preds = (lagged.where(_hour_key("hour") >= first_new)
-             .join(model.select("series", "coef", "sigma2"), "series")
-             .withColumn("yhat", TS.dot(F.col("coef"), xs))
-             .withColumn("_half", 1.959964 * F.sqrt("sigma2"))
-             .select("hour", F.col("y").alias("actual"), "yhat", (F.col("yhat") - F.col("_half")).alias("lower"),
-                     (F.col("yhat") + F.col("_half")).alias("upper")))
-    outside = (F.col("actual") < F.col("lower")) | (F.col("actual") > F.col("upper"))
-    evaluated = preds.withColumn("is_alert", outside)
-    if evaluated.limit(1).count():
-        _append_hours(evaluated, out_dir)
+    start = max(first - dt.timedelta(hours=lags), dt.datetime.fromisoformat(span_start))
+    series = TS.zero_filled(counts.select(F.lit(0).alias("series"), "hour", "y"), ["series"], start.isoformat(sep=" "),
+                            int((last - start).total_seconds() // 3600) + 1, key_values=spark.range(1).select(F.lit(0).alias("series")))
+    lagged = TS.add_lags(series, ["series"], "t", "y", list(range(1, lags + 1))).where(F.col("hour") >= ts_literal(first.isoformat(sep=" ")))
+    half = Z95 * F.sqrt("sigma2")
+    (lagged.join(F.broadcast(model), "series")
+     .withColumn("yhat", TS.dot(F.col("coef"), [F.lit(1.0), *(F.col(f"lag{i}") for i in range(1, lags + 1))]))
+     .select("hour", F.col("y").alias("actual"), "yhat", (F.col("yhat") - half).alias("lower"), (F.col("yhat") + half).alias("upper"))
+     .coalesce(1).write.mode("overwrite").parquet(f"{work_dir}/bands/batch={batch_id}"))
 
 
 def stream_band_alerts(spark: SparkSession, source_dir: str, model: DataFrame, span_start: str, scoring_start: str,
@@ -271,38 +174,25 @@ def stream_band_alerts(spark: SparkSession, source_dir: str, model: DataFrame, s
                        available_now: bool = True):
     """Compare each closed hour's distinct-flow count with the stored AR one-step band.
 
-    ``model`` holds the fitted parameters (``series``, ``coef``, ``sigma2``). Every closed hour
+    ``model`` holds the one row of fitted parameters (``series`` = 0, ``coef``, ``sigma2``). Every closed hour
     from ``scoring_start`` on is evaluated once and kept with its band; alerts are those outside.
     """
-    store = _ClosedHourStore(os.path.join(work_dir, "store"))
-    out_dir = os.path.join(work_dir, "band_evaluations")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        store.add(batch, batch_id, ["flow_id", "ts"])
-        limit = store.closed_limit(s, batch_id)
-        if limit is not None:
-            _evaluate_band_hours(s, store, out_dir, model, span_start, scoring_start, limit)
-
-    rows = unique_flows(flow_stream(spark, source_dir, files_per_batch))
-    writer = rows.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint_dir)
+        # One row for each hour that closed; computed once, because it comes out of the state.
+        batch = batch.persist()
+        if not batch.isEmpty():
+            _evaluate_hours(batch, batch_id, model, span_start, scoring_start, work_dir)
+        batch.unpersist()
+
+    counts = (unique_flows(flow_stream(spark, source_dir, files_per_batch)).groupBy(F.window("event_ts", "1 hour"))
+              .agg(F.count("flow_id").alias("y")).select(_hour(), "y"))
+    writer = counts.writeStream.outputMode("append").foreachBatch(each).option("checkpointLocation", checkpoint_dir)
     return _run(writer, available_now)
 
 
-def flush_band_alerts(spark: SparkSession, model: DataFrame, span_start: str, scoring_start: str,
-                      work_dir: str) -> None:
-    store = _ClosedHourStore(os.path.join(work_dir, "store"))
-    _evaluate_band_hours(spark, store, os.path.join(work_dir, "band_evaluations"), model, span_start,
-                         scoring_start, None)
-
-
 def read_band_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
-    ev = spark.read.parquet(os.path.join(work_dir, "band_evaluations"))
-    return ev.where("is_alert").select("hour", "actual", "yhat", "lower", "upper", F.lit(4).alias("level"))
-
-
-__all__ = [
-    "stream_flow_ingest", "stream_relationships", "stream_novelty_alerts", "stream_hourly_port_profile",
-    "flush_hourly_port_profile", "read_hourly_port_profile", "stream_band_alerts", "flush_band_alerts",
-    "read_band_alerts",
-]
+    """The evaluated hours strictly outside their band, as level-4 alerts."""
+    bands = spark.read.schema("hour timestamp_ntz, actual bigint, yhat double, lower double, upper double, batch bigint").parquet(f"{work_dir}/bands")
+    outside = (F.col("actual") < F.col("lower")) | (F.col("actual") > F.col("upper"))
+    return bands.where(outside).select("hour", "actual", "yhat", "lower", "upper", F.lit(4).alias("level"))
