@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 
 from netprism.operators import forecasting as FC
 from netprism.operators import timeseries as TS
+from netprism.operators.model_fits import LagModel, compare_lag_models, walk_forward_arma
 from netprism.operators.relational import materialize
-from netprism.plans.common import SPAN_HOURS, SPAN_START, TRAIN_HOURS, Z95
+from netprism.plans.alerts import hourly_flow_series
+from netprism.plans.common import SPAN_END, SPAN_HOURS, SPAN_START, TRAIN_HOURS, Z95, flows, ts_literal
 from netprism.plans.entropy import in_degree_entropy
 from netprism.plans.series import port_series, proxy_hourly_series
 
@@ -177,3 +179,38 @@ def additive_forecast(spark: SparkSession, base_dir: str, log_scale: bool = Fals
     return out.select("protocol", "hour", (~train).alias("is_forecast"), F.col("hits").alias("actual"),
                       undo(yhat).alias("yhat"), undo(yhat - half).alias("lower"), undo(yhat + half).alias("upper"),
                       "trend", "daily", "weekly", "regressor")
+
+
+#: A port is modelled if it has flows in this many of the training hours.
+BUSY_HOURS = TRAIN_HOURS // 4
+PORT_MODELS = [
+    LagModel("bytes", (1, 2, 3, 4, 5, 24, 48, 72, 96, 120), regressors=("x",)),
+    LagModel("diff_24", (1, 24, 48), difference=1),
+    LagModel("diff_12", (1, 2, 3, 12, 24, 36), difference=1),
+    LagModel("seasonal_diff", (1, 2, 3, 4, 24, 48, 72), difference=24),
+]
+
+
+def port_model_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seasonal models of every busy port's hourly flows, with differencing or mean flow size as regressor, and the one
+    with the least error in the held-out week."""
+    hourly = (flows(spark, base_dir, "dst_port", "hour", "bytes").where(F.col("hour").between(ts_literal(SPAN_START), ts_literal(SPAN_END)))
+              .groupBy("dst_port", "hour").agg(F.count(F.lit(1)).alias("y"), F.log1p(F.avg(F.greatest("bytes", F.lit(0)))).alias("x")))
+    in_training = F.col("hour") < F.expr(f"TIMESTAMP_NTZ '{SPAN_START}' + INTERVAL {TRAIN_HOURS} HOURS")
+    hourly = materialize(hourly)
+    busy = hourly.where(in_training).groupBy("dst_port").count().where(F.col("count") >= BUSY_HOURS).select("dst_port")
+    points = (TS.hour_spine(busy, SPAN_START, SPAN_HOURS).join(hourly, ["dst_port", "hour"], "left").fillna(0, ["y", "x"]))
+    return compare_lag_models(points, ["dst_port"], "t", "y", PORT_MODELS, TRAIN_HOURS)
+
+
+def walk_forward_ma_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-hour-ahead predictions of all flows from models of order (1,0,7), refitted each hour from two thirds of the span on."""
+    fits = walk_forward_arma(hourly_flow_series(spark, base_dir), ["series"], "t", "y", 1, 7, int(SPAN_HOURS * 0.66))
+    hour = (ts_literal(SPAN_START) + F.make_dt_interval(F.lit(0), F.col("cutoff"))).cast("timestamp_ntz")
+    return fits.select(hour.alias("hour"), "prediction", F.col("actual").cast("bigint").alias("actual"), "mean", F.col("ar")[0].alias("ar"), "ma", "sse")
+
+
+def walk_forward_ma_error(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mean squared error over all predictions of ``walk_forward_ma_forecast``."""
+    return walk_forward_ma_forecast(spark, base_dir).agg(F.avg(F.pow(F.col("actual") - F.col("prediction"), F.lit(2))).alias("mse"),
+                                                         F.count(F.lit(1)).alias("predictions"))
