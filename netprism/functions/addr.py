@@ -9,15 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: White space that may stand around an address.
+BLANKS = " \t\n\v\f\r\x1c\x1d\x1e\x1f\x85\u00a0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
 def ipv4_to_long(col: Column | str) -> Column:
     """Dotted IPv4 text to ``a*2^24 + b*2^16 + c*2^8 + d``; NULL when it is not an address.
 
     An address is four dot-separated octets of one to three ASCII digits, each at most 255,
-    after trimming blanks. The text is split once on the literal dot and each octet is checked
+    after trimming white space. The text is split once on the literal dot and each octet is checked
     with plain string functions: no regular expression runs per row, which matters on the
     largest table, where this expression feeds every range join.
     """
-    text = F.trim(F.col(col) if isinstance(col, str) else col)
+    text = F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(BLANKS))
     parts = F.split(text, r"\.", -1)
     octets = [F.get(parts, i) for i in range(4)]
     valid = F.size(parts) == 4
@@ -44,4 +48,4 @@ def long_to_ipv4(col: Column | str) -> Column:
 def ipv4_prefix24(col: Column | str) -> Column:
     """First three octets of a dotted address, as text (``10.1.2``)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_extract(F.trim(c), r"^(\d+\.\d+\.\d+)\.\d+$", 1)
+    return F.regexp_extract(F.btrim(c, F.lit(BLANKS)), r"^(\d+\.\d+\.\d+)\.\d+$", 1)

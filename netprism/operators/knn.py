@@ -1,67 +1,131 @@
-"""Exact k-nearest neighbours by block pairs.
+"""Exact k-nearest neighbours that leave out groups too far away to matter.
 
-Points are hashed into B blocks of bounded size. Every query block meets every reference block
-in one group (both sides are replicated B times), where numpy computes the block's distances and
-keeps only each query's k best candidates; a final aggregate keeps the k best of the B·k
-candidates per query. No pair rows are emitted, no group holds more than two blocks, and nothing
-passes through the driver. The work is the exact O(n²) distance count, spread over B² tasks.
+A few points serve as pivots, and every point belongs to the group of its nearest pivot. Compared with
+a part of its own group first, a point knows how far its k-th neighbour is at most. By the triangle inequality no
+point of a group is nearer than the distance to the group's pivot less the group's radius, so only groups within
+reach are read. Large groups, and the points that visit them, are dealt to several tasks. No pair rows are emitted
+and nothing but the pivots and the groups' sizes passes through the driver.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 2000
-QUERY_CHUNK = 64
-
-
-def _block_topk(k: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_side"] == "q"]
-        r = pdf[pdf["_side"] == "r"]
-        out = []
-        if len(q) and len(r):
-            rv = np.stack(r["vec"].to_numpy()).astype(np.float64)
-            rid = r["id"].to_numpy()
-            rlab = r["label"].to_numpy()
-            qv = np.stack(q["vec"].to_numpy()).astype(np.float64)
-            qid = q["id"].to_numpy()
-            for lo in range(0, len(q), QUERY_CHUNK):
-                d = np.sqrt(((qv[lo:lo + QUERY_CHUNK, None, :] - rv[None, :, :]) ** 2).sum(axis=2))
-                for i in range(d.shape[0]):
-                    me = qid[lo + i]
-                    keep = rid != me
-                    di, ids, labs = d[i][keep], rid[keep], rlab[keep]
-                    order = np.lexsort((ids, di))[:k]
-                    for j in order:
-                        out.append((me, int(ids[j]), float(di[j]), int(labs[j])))
-        return pd.DataFrame(out, columns=["id", "nid", "dist", "nlabel"])
-    return run
+from netprism.operators.relational import materialize
+
+#: Points of one task on either side, and pivots at most.
+TASK_POINTS, MAX_PIVOTS = 2000, 1024
+
+NEAREST = pa.schema([("id", pa.int64()), ("nid", pa.int64()), ("dist", pa.float64()), ("nlabel", pa.int32())])
+
+
+def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.maximum((a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T, 0)
+
+
+def nearest_of(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest ``held`` points of each asking point, ties to the smaller id."""
+    if not asked.num_rows or not held.num_rows:
+        return NEAREST.empty_table()
+    ids, labels, x = held["id"].to_numpy(), held["label"].combine_chunks(), _matrix(held["vec"])
+    longest, parts = (x * x).sum(1).max(), []
+    for at in range(0, asked.num_rows, 32):
+        part = asked.slice(at, 32)
+        own, q = part["id"].to_numpy(), _matrix(part["vec"])
+        rough = _squares(q, x)
+        rough[own[:, None] == ids] = np.inf
+        level = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1, None]
+        # The product form is rounded differently from pair to pair, so it only picks what is measured exactly.
+        row, col = np.nonzero((rough <= level + 1e-9 * ((q * q).sum(1)[:, None] + longest)) & (rough < np.inf))
+        exact = np.sqrt(((q[row] - x[col]) ** 2).sum(1))
+        order = np.lexsort((ids[col], exact, row))
+        row, col, exact = row[order], col[order], exact[order]
+        first = np.arange(len(row)) - np.searchsorted(row, row) < k
+        parts.append(pa.table([own[row[first]], ids[col[first]], exact[first], labels.take(pa.array(col[first]))], schema=NEAREST))
+    return pa.concat_tables(parts)
 
 
 def knn_candidates(points: DataFrame, k: int = 5) -> DataFrame:
     """``id, nid, dist, nlabel, rank``: the k nearest other points of each point (ties by id).
 
-    ``points`` holds ``id`` (long), ``label`` (int) and ``vec`` (array of numbers, no NULLs).
+    ``points`` holds ``id`` (long), ``label`` (int) and ``vec`` (array of numbers, no NULLs, of one length).
     """
-    n = points.count()
-    blocks = max(1, math.ceil(n / BLOCK_ROWS))
-    base = points.select("id", "label", "vec", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("_b"))
-    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    q = base.select("id", "label", "vec", F.col("_b").alias("_qb"), others.alias("_rb"), F.lit("q").alias("_side"))
-    r = base.select("id", "label", "vec", others.alias("_qb"), F.col("_b").alias("_rb"), F.lit("r").alias("_side"))
-    cands = (q.unionByName(r).groupBy("_qb", "_rb")
-             .applyInPandas(_block_topk(k), "id long, nid long, dist double, nlabel int"))
-    best = (cands.groupBy("id")
-            .agg(F.slice(F.array_sort(F.collect_list(F.struct("dist", "nid", "nlabel"))), 1, k).alias("_nn")))
-    return best.select("id", F.posexplode("_nn").alias("_pos", "_c")).select(
-        "id", F.col("_c.nid").alias("nid"), F.col("_c.dist").alias("dist"), F.col("_c.nlabel").alias("nlabel"),
-        (F.col("_pos") + 1).alias("rank"))
+    points = points.select("id", F.col("label").cast("int").alias("label"), F.col("vec").cast("array<double>").alias("vec"))
+    pivots = min(MAX_PIVOTS, 1 + points.count() // TASK_POINTS)
+    sample = points.orderBy(F.xxhash64("id"), "id").limit(pivots).select("vec").toArrow()
+    if not sample.num_rows:
+        return points.selectExpr("id", "id nid", "0D dist", "label nlabel", "1 rank")
+    centres = _matrix(sample["vec"])
+
+    def assign(batches):
+        for batch in batches:
+            dist = np.sqrt(_squares(_matrix(batch.column(2)), centres))
+            near = dist.argmin(1)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32)), pa.array(dist.min(1))], ["id", "label", "vec", "group", "off"])
+
+    columns = "id long, label int, vec array<double>"
+    grouped = materialize(points.mapInArrow(assign, f"{columns}, group int, off double"))
+    size, radius = np.zeros(len(centres), np.int64), np.zeros(len(centres))
+    for r in grouped.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.max("off").alias("radius")).collect():
+        size[r["group"]], radius[r["group"]] = r["n"], r["radius"]
+    parts = -(-size // TASK_POINTS)
+
+    def reached(batch: pa.RecordBatch) -> np.ndarray:
+        dist = np.sqrt(_squares(_matrix(batch.column("vec")), centres))
+        known = batch.column("known").to_numpy(zero_copy_only=False)[:, None]
+        return (dist - radius <= known * (1 + 1e-6) + 1e-6) & (size > 0)
+
+    def visits(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(centres), dtype=np.int32)), pa.array(reached(batch).sum(0))], ["group", "n"])
+
+    def keyed(batch: pa.RecordBatch, row, group, part, block) -> pa.RecordBatch:
+        keys = [pa.array(np.asarray(a).astype(np.int32)) for a in (group, part, block)]
+        taken = batch.select(["id", "label", "vec"]).take(pa.array(row))
+        return pa.RecordBatch.from_arrays([*keys, *taken.columns], ["group", "part", "block", "id", "label", "vec"])
+
+    def compare(asked: DataFrame, deal_asked, blocks: np.ndarray) -> DataFrame:
+        def deal_held(batches):
+            for batch in batches:
+                group, ids = batch.column("group").to_numpy(), batch.column("id").to_numpy()
+                row = np.repeat(np.arange(len(ids)), blocks[group])
+                yield keyed(batch, row, group[row], ids[row] % parts[group[row]], np.arange(len(row)) - np.searchsorted(row, row))
+
+        schema, key = f"group int, part int, block int, {columns}", ["group", "part", "block"]
+        hits = asked.mapInArrow(deal_asked, schema).groupBy(*key).cogroup(grouped.mapInArrow(deal_held, schema).groupBy(*key)).applyInArrow(
+            lambda a, h: nearest_of(a, h, k), "id long, nid long, dist double, nlabel int")
+        return hits.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("dist", "nid"))).where(F.col("rank") <= k)
+
+    def stay(batches):
+        for batch in batches:
+            group, ids = batch.column("group").to_numpy(), batch.column("id").to_numpy()
+            yield keyed(batch, np.arange(len(ids)), group, ids % parts[group], np.zeros(len(ids)))
+
+    near = compare(grouped, stay, np.ones(len(centres), np.int64)).where(F.col("rank") == k).select("id", F.col("dist").alias("known"))
+    asked = materialize(grouped.join(near, "id", "left").fillna(float("inf"), ["known"]))
+    visitors = np.zeros(len(centres), np.int64)
+    for r in asked.mapInArrow(visits, "group int, n long").groupBy("group").agg(F.sum("n").alias("n")).collect():
+        visitors[r["group"]] = r["n"]
+    blocks = np.maximum(1, -(-visitors // TASK_POINTS))
+
+    def go(batches):
+        for batch in batches:
+            row, group = np.nonzero(reached(batch))
+            copies = parts[group]
+            block = batch.column("id").to_numpy()[row] // 64 % blocks[group]
+            at = np.repeat(np.arange(len(row)), copies)
+            yield keyed(batch, row[at], group[at], np.arange(len(at)) - np.searchsorted(at, at), block[at])
+
+    return compare(asked, go, blocks)
 
 
 def majority_vote(cands: DataFrame) -> DataFrame:

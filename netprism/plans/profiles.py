@@ -290,23 +290,25 @@ SELECT c, count(*) AS relationships FROM r GROUP BY c
 """
 
 
+def cross_totals(df: DataFrame, column: str, row: str, rows: list[str], count: str) -> DataFrame:
+    """Rows of ``df`` for each of the listed values of ``row`` and each value of ``column`` present, zero-filled, with 'All' totals.
+
+    One aggregate with grouping sets counts every cell and total; a NULL ``column`` is a value of its own.
+    """
+    cells = df.rollup(column).agg(F.grouping(column).alias("_all"), F.array(
+        *[F.struct(F.lit(v).alias(row), F.count_if(F.col(row) == v).alias(count)) for v in rows],
+        F.struct(F.lit("All").alias(row), F.count(F.lit(1)).alias(count))).alias("_cells"))
+    return (cells.select(F.when(F.col("_all") == 1, F.lit("All")).otherwise(F.col(column)).alias(column), F.explode("_cells").alias("_c"))
+            .select(column, "_c.*"))
+
+
 def count_band_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly relationships by flow-count band and protocol, zero-filled, with 'All' totals."""
     per_rel = (flows(spark, base_dir, "hour", "src_addr", "dst_addr", "dst_port", "proto")
                .groupBy("hour", "src_addr", "dst_addr", "dst_port", "proto")
                .agg(F.count(F.lit(1)).alias("n"))
                .select(count_band("n").alias("band"), F.col("proto").cast("string").alias("proto")))
-    cells = per_rel.groupBy("band", "proto").agg(F.count(F.lit(1)).alias("relationships"))
-    # Every band for every protocol present, generated from the protocol list.
-    grid = cells.select("proto").distinct().withColumn(
-        "band", F.explode(F.array(*[F.lit(b[0]) for b in COUNT_BANDS])))
-    filled = grid.join(cells, ["band", "proto"], "left").fillna(0, ["relationships"])
-    by_band = filled.groupBy("band").agg(F.sum("relationships").alias("relationships")).withColumn("proto", F.lit("All"))
-    by_proto = filled.groupBy("proto").agg(F.sum("relationships").alias("relationships")).withColumn("band", F.lit("All"))
-    total = filled.agg(F.sum("relationships").alias("relationships")).select(
-        F.lit("All").alias("band"), F.lit("All").alias("proto"), "relationships")
-    return (filled.unionByName(by_band).unionByName(by_proto).unionByName(total)
-            .select("band", "proto", F.col("relationships").cast("bigint").alias("relationships")))
+    return cross_totals(per_rel, "proto", "band", [b[0] for b in COUNT_BANDS], "relationships").select("band", "proto", "relationships")
 
 
 COUNT_BAND_CROSSTAB_SQL = """
@@ -332,21 +334,7 @@ def port_class_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flows by UTC hour of day and port class, zero-filled, with 'All' row and column totals."""
     fl = flows(spark, base_dir, "ts", "dst_port").select(F.hour("ts").cast("string").alias("hour_of_day"),
                                        port_class("dst_port").alias("port_class"))
-    cells = fl.groupBy("hour_of_day", "port_class").agg(F.count(F.lit(1)).alias("n"))
-    # Every hour of day for every class present, generated from the class list.
-    grid = cells.select("port_class").distinct().withColumn(
-        "hour_of_day", F.explode(F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: h.cast("string"))))
-    g, c = grid.alias("g"), cells.alias("c")
-    filled = g.join(c, F.col("g.hour_of_day").eqNullSafe(F.col("c.hour_of_day"))
-                    & F.col("g.port_class").eqNullSafe(F.col("c.port_class")), "left").select(
-        F.col("g.hour_of_day").alias("hour_of_day"), F.col("g.port_class").alias("port_class"),
-        F.coalesce(F.col("c.n"), F.lit(0)).alias("n"))
-    by_hour = filled.groupBy("hour_of_day").agg(F.sum("n").alias("n")).withColumn("port_class", F.lit("All"))
-    by_class = filled.groupBy("port_class").agg(F.sum("n").alias("n")).withColumn("hour_of_day", F.lit("All"))
-    total = filled.agg(F.sum("n").alias("n")).select(F.lit("All").alias("hour_of_day"),
-                                                    F.lit("All").alias("port_class"), "n")
-    return (filled.unionByName(by_hour).unionByName(by_class).unionByName(total)
-            .select("hour_of_day", "port_class", F.col("n").cast("bigint").alias("n")))
+    return cross_totals(fl, "port_class", "hour_of_day", [str(h) for h in range(24)], "n").select("hour_of_day", "port_class", "n")
 
 
 PORT_CLASS_CROSSTAB_SQL = """

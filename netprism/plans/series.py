@@ -362,8 +362,9 @@ def normality_test(spark: SparkSession, base_dir: str) -> DataFrame:
     # One series' residuals (a few hundred values) form one sorted array.
     qq = z.groupBy("dst_port").agg(F.array_sort(F.collect_list("z")).alias("qq"))
     out = stats.withColumn("k2", k2).withColumn("p_value", F.exp(-F.col("k2") / 2)).join(qq, "dst_port")
-    theoretical = F.transform(F.sequence(F.lit(1), F.col("n").cast("int")),
-                              lambda i: normal_ppf_expr(i / (F.col("n") + 1)))
+    # A port without a fit has no residuals; a sequence from 1 to 0 would count down.
+    positions = F.filter(F.sequence(F.lit(0), F.col("n").cast("int")), lambda i: i > 0)
+    theoretical = F.transform(positions, lambda i: normal_ppf_expr(i / (F.col("n") + 1)))
     return out.select("dst_port", "n", "skewness", "kurtosis", "k2", "p_value", "qq",
                       theoretical.alias("theoretical"))
 

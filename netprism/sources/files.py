@@ -90,7 +90,7 @@ def read_notes_export(spark: SparkSession, path: str, dialect: str) -> DataFrame
     digits = F.regexp_replace(F.col(cols["cust_ord_nbr"]), ",", "")
     return raw.select(
         F.col(cols["svc_note_nbr"]).try_cast("bigint").alias("svc_note_nbr"),
-        F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("bigint")).alias("cust_ord_nbr"),
+        F.when(digits.rlike(r"\A[0-9]+\z"), digits.try_cast("bigint")).alias("cust_ord_nbr"),
         F.col(cols["svc_line_nbr"]).try_cast("int").alias("svc_line_nbr"),
         F.col(cols["str_loc_id"]).try_cast("int").alias("str_loc_id"),
         F.col(cols["svc_note_txt"]).alias("svc_note_txt"),
