@@ -8,7 +8,7 @@ query's function. It states the same result independently, for DuckDB over the s
 from __future__ import annotations
 
 from netprism.plans import (alerts, clickstream, deciles, embeddings, entropy, forecasts, graph, ingest, models,
-                            profiles, series, text)
+                            profiles, reports, series, text)
 
 _MODULES = {
     entropy: [
@@ -42,7 +42,7 @@ _MODULES = {
         "visitor_features", "single_hit_visitors", "visit_first_last_flags", "visitor_last_hit",
     ],
     text: [
-        "notes_ingest", "message_ingest", "notes_corpus", "notes_token_ratio", "notes_cancel_classifier",
+        "notes_ingest", "message_ingest", "notes_corpus", "notes_token_ratio", "notes_cancel_classifier", "notes_cancel_report",
         "message_class_counts", "message_vocabulary", "message_term_counts", "spam_naive_bayes",
     ],
     models: [
@@ -52,7 +52,9 @@ _MODULES = {
         "host_adjacency", "graph_summary", "host_components", "kcore_groups", "large_clique",
     ],
     ingest: ["flow_ingest", "proxy_ingest", "wire_event_ingest"],
-    forecasts: ["arima_ma_forecast", "sarimax_entropy_forecast", "structural_forecast", "additive_forecast"],
+    forecasts: ["arima_ma_forecast", "sarimax_entropy_forecast", "structural_forecast", "additive_forecast", "port_model_selection",
+                "walk_forward_ma_forecast"],
+    reports: ["source_week_report", "rolling_byte_quantiles"],
     embeddings: ["embedding_knn"],
 }
 

@@ -13,6 +13,7 @@ from netprism.operators import forecasting as FC
 from netprism.operators import timeseries as TS
 from netprism.operators.model_fits import LagModel, compare_lag_models, walk_forward_arma
 from netprism.operators.relational import materialize
+from netprism.operators.structural import structural_fits
 from netprism.plans.alerts import hourly_flow_series
 from netprism.plans.common import SPAN_END, SPAN_HOURS, SPAN_START, TRAIN_HOURS, Z95, flows, ts_literal
 from netprism.plans.entropy import in_degree_entropy
@@ -89,49 +90,22 @@ def sarimax_entropy_forecast(spark: SparkSession, base_dir: str, p: int = 2, q:
     return _with_actuals(fc, series, keys).select("step", "hour", "yhat", "lower", "upper", "actual")
 
 
-def _structural(series: DataFrame, keys: list[str], daily: int = 6, weekly: int = 6) -> DataFrame:
-    t = F.col("t").cast("double")
-    terms = FC.fourier_terms(t, 24.0, daily, "d") + FC.fourier_terms(t, 168.0, weekly, "w")
-    names = [f"d{x}{k}" for k in range(1, daily + 1) for x in ("s", "c")] + \
-            [f"w{x}{k}" for k in range(1, weekly + 1) for x in ("s", "c")]
-    x = series.select("*", *terms)
-    fit = TS.ols_fit(x.where(F.col("t") <= TRAIN_HOURS), keys, "y", names)
-    nd = 2 * daily
-    coef = F.col("coef")
-    daily_c = TS.dot(F.slice(coef, 2, nd), [F.col(n) for n in names[:nd]])
-    weekly_c = TS.dot(F.slice(coef, 2 + nd, 2 * weekly), [F.col(n) for n in names[nd:]])
-    comp = (x.join(fit.select(*keys, "coef"), keys)
-            .withColumn("daily", daily_c).withColumn("weekly", weekly_c)
-            .withColumn("r", F.col("y") - F.col("daily") - F.col("weekly"))
-            .withColumn("train", F.col("t") <= TRAIN_HOURS))
-    schema = T.StructType([f for f in comp.schema.fields if f.name in keys] + [
-        T.StructField("t", T.IntegerType()), T.StructField("level", T.DoubleType()),
-        T.StructField("alpha", T.DoubleType()), T.StructField("sigma2", T.DoubleType())])
-    # One series (a few hundred hours) per group: the level recursion runs on it in pandas.
-    lv = comp.select(*keys, "t", "r", "train").groupBy(*keys).applyInPandas(FC.smooth_level_rows(keys), schema)
-    out = comp.join(lv, [*keys, "t"])
-    h = (F.col("t") - TRAIN_HOURS).cast("double")
-    half = Z95 * F.sqrt(F.col("sigma2") * (1 + (h - 1) * F.col("alpha") * F.col("alpha")))
-    yhat = F.col("level") + F.col("daily") + F.col("weekly")
-    return out.select(*keys, "t", "hour", "y", "level", "daily", "weekly", yhat.alias("yhat"),
-                      F.when(~F.col("train"), yhat - half).alias("lower"),
-                      F.when(~F.col("train"), yhat + half).alias("upper"), "train")
-
-
 def structural_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Local level with daily and weekly trigonometric seasons (6 harmonics each) per main-port
-    series, on raw and on log(1 + y) counts: components in sample, forecasts and bands after."""
+    """Level with daily and weekly seasons that all change over time, per main port, on raw and on log(1 + y) counts.
+
+    Each hour comes with its components; bands are given for the held-out week.
+    """
     base = port_series(spark, base_dir).withColumn("y", F.col("y").cast("double"))
-    raw = base.withColumn("scale", F.lit("raw"))
-    logged = base.withColumn("y", F.log1p("y")).withColumn("scale", F.lit("log"))
-    fitted = _structural(raw.unionByName(logged), ["dst_port", "scale"])
+    both = base.withColumn("scale", F.lit("raw")).unionByName(base.withColumn("y", F.log1p("y")).withColumn("scale", F.lit("log")))
+    fitted = structural_fits(both, ["dst_port", "scale"], "t", "y", TRAIN_HOURS).join(both, ["dst_port", "scale", "t"])
+    later, half = F.col("t") > TRAIN_HOURS, Z95 * F.col("deviation")
 
-    def undo(c: str):
-        return F.when(F.col("scale") == "log", F.expm1(F.col(c))).otherwise(F.col(c)).alias(c)
+    def undo(value: F.Column) -> F.Column:
+        return F.when(F.col("scale") == "log", F.expm1(value)).otherwise(value)
 
-    actual = F.when(F.col("scale") == "log", F.expm1("y")).otherwise(F.col("y")).alias("actual")
-    return fitted.select("dst_port", "scale", "hour", (~F.col("train")).alias("is_forecast"), actual,
-                         "level", "daily", "weekly", undo("yhat"), undo("lower"), undo("upper"))
+    return fitted.select("dst_port", "scale", "hour", later.alias("is_forecast"), undo(F.col("y")).alias("actual"), "level", "daily", "weekly",
+                         undo(F.col("yhat")).alias("yhat"), F.when(later, undo(F.col("yhat") - half)).alias("lower"),
+                         F.when(later, undo(F.col("yhat") + half)).alias("upper"))
 
 
 def additive_forecast(spark: SparkSession, base_dir: str, log_scale: bool = False, changepoints: int = 10,
