@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ COSINE, WEIGHT, SHARE, SURE_SHARE = 0.5, 0.35, 0.6, 0.9
 ANSWER_WORDS = 4
 _PLAIN = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 _SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum())
-_DOCS_AT_ONCE = 500
+_DOCS_AT_ONCE = 200
 
 
 def plain(text: bytes) -> bytes:
@@ -72,17 +73,21 @@ def item_passages(item_id: int, text: str | None) -> list[Passage]:
 
 @dataclass(frozen=True)
 class LatentIndex:
-    """Passages with their unit vectors and lengths in the latent space, and each term's weighted place there."""
+    """Passages with their unit vectors and lengths in the latent space, and each term's weighted place there.
+
+    ``places`` ends with a place at the origin for other words; ``holds`` has one bit for each passage and term.
+    """
 
     passages: list[Passage]
     vectors: np.ndarray
     norms: np.ndarray
     terms: dict[bytes, int]
     places: np.ndarray
+    holds: np.ndarray
 
     def term_ids(self, words: list[bytes]) -> np.ndarray:
-        """The term of each word, or -1."""
-        return np.array([self.terms.get(w, -1) for w in words], np.int64)
+        """The term of each word; other words share the one behind all terms."""
+        return np.array([self.terms.get(w, len(self.terms)) for w in words], np.int32)
 
 
 def document_frequencies(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.ndarray, int]:
@@ -141,14 +146,25 @@ def build_index(docs: DataFrame, passages: list[Passage]) -> LatentIndex:
     places = weights[:, None] * basis
     vectors = np.stack([places[r].sum(axis=0) for r in rows])
     norms = np.maximum(np.linalg.norm(vectors, axis=1), 1e-12)
-    return LatentIndex(passages, (vectors / norms[:, None]).astype(np.float32), norms.astype(np.float32), terms, places.astype(np.float32))
+    holds = np.zeros((len(passages), len(terms) + 1), bool)
+    for held, row in zip(holds, rows, strict=True):
+        held[row] = True
+    return LatentIndex(passages, (vectors / norms[:, None]).astype(np.float32), norms.astype(np.float32), terms,
+                       np.vstack([places, np.zeros(places.shape[1])]).astype(np.float32), np.packbits(holds, axis=1))
 
 
-def common_subsequence(passage: tuple[bytes, ...], words: list[bytes]) -> int:
-    """The length of the longest common subsequence, one bit for each word of the passage."""
+@lru_cache(maxsize=4 * BLOCK_PASSAGES)
+def word_masks(passage: tuple[bytes, ...]) -> dict[bytes, int]:
+    """For each word of a passage, one bit for every place it has there."""
     masks: dict[bytes, int] = {}
     for i, w in enumerate(passage):
         masks[w] = masks.get(w, 0) | 1 << i
+    return masks
+
+
+def common_subsequence(passage: tuple[bytes, ...], words: list[bytes]) -> int:
+    """The length of the longest common subsequence, one bit for each word of the passage."""
+    masks = word_masks(passage)
     full = (1 << len(passage)) - 1
     row = full
     for w in words:
@@ -184,18 +200,21 @@ def find_leaks(index: LatentIndex, texts: list[bytes]) -> list[dict[int, float]]
     blocks = -(-lengths // STEP) + PASSAGE_WORDS // STEP + 1
     first = np.cumsum(blocks) - blocks
     text = np.repeat(np.arange(len(texts)), lengths)
-    block = first[text] + (np.arange(len(ids)) - starts[text]) // STEP
-    term = index.term_ids(words)[ids] if len(words) else ids
-    known = np.flatnonzero(term >= 0)
     found: list[dict[int, float]] = [{} for _ in texts]
-    if not len(known):
+    other = len(index.terms)
+    # The terms of each step; behind its last word a text has enough empty steps for every window.
+    steps = np.full((int(blocks.sum()), STEP), other, np.int32)
+    if len(ids):
+        steps.ravel()[(first * STEP - starts)[text] + np.arange(len(ids))] = index.term_ids(words)[ids]
+    if (steps == other).all():
         return found
-    sums = np.zeros((int(blocks.sum()), index.places.shape[1]), np.float32)
-    cuts = np.flatnonzero(np.append(True, np.diff(block[known]) > 0))
-    sums[block[known[cuts]]] = np.add.reduceat(index.places[term[known]], cuts, axis=0)
+    sums = index.places[steps[:, 0]]
+    for column in steps.T[1:]:
+        sums += index.places[column]
 
     # A window is long enough to hold the passage wherever it starts within a step.
-    need = np.array([-(-(len(p.words) + STEP - 1) // STEP) for p in index.passages])
+    lengths_of = np.array([len(p.words) for p in index.passages])
+    need = -(-(lengths_of + STEP - 1) // STEP)
     owner = np.repeat(np.arange(len(texts)), blocks)
     for size in np.unique(need):
         group = np.flatnonzero(need == size)
@@ -205,6 +224,13 @@ def find_leaks(index: LatentIndex, texts: list[bytes]) -> list[dict[int, float]]
         norm = np.linalg.norm(window, axis=1)
         held, similar = window @ index.vectors[group].T, COSINE * np.maximum(norm, 1e-6)[:, None]
         at, which = np.nonzero(held >= np.minimum(similar, WEIGHT * index.norms[group]))
+        # A common subsequence is no longer than the number of words in the window that the passage holds.
+        enough = np.zeros(len(at), bool)
+        for part in np.array_split(np.arange(len(at)), len(at) // 8192 + 1):
+            terms = steps[at[part, None] + np.arange(size)].reshape(len(part), -1)
+            bits = index.holds[group[which[part], None], terms >> 3] >> (7 - (terms & 7)).astype(np.uint8) & 1
+            enough[part] = bits.sum(1) >= SHARE * lengths_of[group[which[part]]]
+        at, which = at[enough], which[enough]
         alike = held[at, which] >= similar[at, 0]
         for w, p, whole in zip(at.tolist(), group[which].tolist(), alike.tolist(), strict=True):
             doc, passage = owner[w], index.passages[p]
