@@ -227,7 +227,7 @@ def find_leaks(index: LatentIndex, texts: list[bytes]) -> list[dict[int, float]]
         # A common subsequence is no longer than the number of words in the window that the passage holds.
         enough = np.zeros(len(at), bool)
         for part in np.array_split(np.arange(len(at)), len(at) // 8192 + 1):
-            terms = steps[at[part, None] + np.arange(size)].reshape(len(part), -1)
+            terms = steps[at[part, None] + np.arange(size)].reshape(len(part), size * STEP)
             bits = index.holds[group[which[part], None], terms >> 3] >> (7 - (terms & 7)).astype(np.uint8) & 1
             enough[part] = bits.sum(1) >= SHARE * lengths_of[group[which[part]]]
         at, which = at[enough], which[enough]
