@@ -11,11 +11,11 @@ from netprism.functions.addr import ipv4_prefix24
 from netprism.functions.ports import COUNT_BANDS, count_band, port_class, port_group
 from netprism.functions.text import digits_long, strip_text
 from netprism.functions.time import day_of, minute_bucket
-from netprism.operators.relational import broadcast_if_small, hash_order_key, sample_n
+from netprism.operators.relational import broadcast_if_small, sample_n
 from netprism.operators.segments import expand_host_ranges as expand_ranges_op
 from netprism.operators.segments import outside_ranges
 from netprism.operators.stats import describe, exact_quantiles
-from netprism.plans.common import flows, flows_with_hour, netflow, ts_literal
+from netprism.plans.common import flows, flows_with_hour, netflow
 from netprism.plans.entropy import _addr_num_sql
 from netprism.sources.tables import read_table
 
