@@ -114,3 +114,16 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition
     writer = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer.write.mode(mode).option("partitionOverwriteMode", "static" if whole else "dynamic")
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+
+
+def read_labelled_texts(spark: SparkSession, path: str, labels: dict[str, int]) -> DataFrame:
+    """``msg_id, label, message`` of text files ``<path>/<folder>/<msg_id>.txt``; ``labels`` gives each folder's label.
+
+    A message is its file's whole content, unchanged; an empty file gives an empty message. Other folders are not read.
+    """
+    # The file data sources leave out empty files.
+    found = spark.sparkContext.wholeTextFiles(",".join(f"{path}/{folder}/*.txt" for folder in labels))
+    files = spark.createDataFrame(found, "path string, content string")
+    label = F.coalesce(*[F.when(F.col("path").contains(f"/{folder}/"), F.lit(value)) for folder, value in labels.items()])
+    return files.select(F.regexp_extract("path", r"([^/]+)\.txt$", 1).cast("bigint").alias("msg_id"), label.cast("int").alias("label"),
+                        F.col("content").alias("message"))

@@ -106,3 +106,17 @@ def test_forest_is_saved_and_reported(spark, sf_dir, scratch):
     assert os.path.isdir(path)
     assert report.tp + report.fp + report.tn + report.fn > 0
     assert report.auc is None or 0.0 <= report.auc <= 1.0
+
+
+def test_labelled_text_files_are_read_whole(spark, scratch):
+    import os
+
+    from netprism.sources.files import read_labelled_texts
+
+    texts = {("good", 1): " a\r\n\tb \n", ("good", 2): "", ("bad", 3): "Größe 😀", ("other", 4): "x"}
+    for (folder, name), content in texts.items():
+        os.makedirs(f"{scratch}/{folder}", exist_ok=True)
+        with open(f"{scratch}/{folder}/{name}.txt", "wb") as f:
+            f.write(content.encode())
+    got = sorted(tuple(r) for r in read_labelled_texts(spark, scratch, {"good": 0, "bad": 1}).collect())
+    assert got == [(1, 0, " a\r\n\tb \n"), (2, 0, ""), (3, 1, "Größe 😀")]
