@@ -70,9 +70,9 @@ def fit_logistic(row: np.ndarray, col: np.ndarray, val: np.ndarray, label: np.nd
     return x[:-1], float(x[-1])
 
 
-def fit_platt(score: np.ndarray, label: np.ndarray, weight: np.ndarray | None = None) -> tuple[float, float]:
-    """Slope and intercept that turn a raw score into calibrated log odds."""
+def fit_platt(score: np.ndarray, label: np.ndarray, weight: np.ndarray | None = None, l2: float = 1e-3) -> tuple[float, float]:
+    """Slope and intercept that turn a raw score into calibrated log odds; ``l2`` is the penalty on the slope."""
     n = len(score)
     w, b = fit_logistic(np.arange(n), np.zeros(n, np.int64), np.asarray(score, float), np.asarray(label, float), 1,
-                        l2=1e-3, weight=weight)
+                        l2=l2, weight=weight)
     return float(w[0]), b

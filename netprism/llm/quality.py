@@ -1,15 +1,19 @@
 """Document quality from two co-trained classifiers.
 
 One classifier sees only the text, the other only what is recorded about the page: its source, language
-and length. Both learn from the labelled documents. Then, over several rounds, each labels those of a
-pool of further documents that it is sure about, and the other learns from these labels too. At the end
-the log odds of both views are calibrated on labelled documents set aside, and added.
+and length. Both learn from the labelled documents. Then, over several rounds, each labels those of all
+further documents that it is sure about, and the other learns from these labels too. At the end the log
+odds of both views are calibrated on labelled documents set aside, and added.
+
+A round is one pass over the features of the unlabelled documents, which are computed once. Each task sums
+what a Newton step needs to know about its documents, so only matrices of fixed size reach the driver.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,15 +21,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netprism.llm.common import documents, each_text
+from netprism.llm.common import documents, each_text, sum_rows
 from netprism.llm.linear import fit_logistic, fit_platt, sigmoid
+from netprism.operators.relational import materialize
 from netprism.sources.tables import read_table
 
-#: Labelled documents, and documents of the pool, used for fitting at most; picked by a hash of the id.
-MAX_LABELLED, MAX_POOL = 12_000, 8_000
+#: Labelled documents used for fitting at most; picked by a hash of the id.
+MAX_LABELLED = 12_000
 ROUNDS = 4
-#: A view labels a document of the pool if its calibrated probability is this far from doubt.
+#: A view labels a document if its calibrated probability is this far from doubt.
 CONFIDENT = 0.97
+#: All labels from the other view together weigh at most this share of the real ones.
+EXCHANGED_WEIGHT = 0.5
+#: Penalties on squared weights, and on the squared slope of the calibration: a few rows that a view happens to
+#: separate must not make it sure of everything.
+L2, SLOPE_L2 = 2.0, 1.0
 #: Documents below this probability of good quality are rejected.
 ACCEPT = 0.5
 #: Each number falls into one of these many bins of equal share; sources fall into as many groups.
@@ -89,39 +99,76 @@ def _binned(numbers: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.stack(found, axis=1) + np.arange(len(edges)) * BINS
 
 
-def _fit_view(at: np.ndarray, label: np.ndarray, weight: np.ndarray, features: int) -> View:
+def _fit_view(at: np.ndarray, label: np.ndarray, features: int) -> View:
     row = np.repeat(np.arange(len(at)), at.shape[1])
-    return View(*fit_logistic(row, at.ravel(), np.ones(at.size), label, features, l2=2.0, weight=weight))
+    return View(*fit_logistic(row, at.ravel(), np.ones(at.size), label, features, l2=L2))
 
 
 def _calibrated(view: View, at: np.ndarray, label: np.ndarray) -> View:
-    return View(view.weights, view.intercept, *fit_platt(view.log_odds(at), label)) if len(at) else view
+    return View(view.weights, view.intercept, *fit_platt(view.log_odds(at), label, l2=SLOPE_L2)) if len(at) else view
 
 
-def co_train(text_at: np.ndarray, page_at: np.ndarray, label: np.ndarray, edges: np.ndarray, rounds: int = ROUNDS) -> QualityModel:
-    """Fit both views on rows with label 0 or 1 and on the pool, whose label is -1.
+def newton_sums(view: View, at: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Curvature, slope and number of rows by feature, for the loss of a view on labelled rows.
 
-    Every fifth labelled row is set aside to calibrate the views.
+    One row for each feature and a last one for the intercept. The columns are the second derivatives, then
+    the first derivative, then the number of rows that have the feature.
+    """
+    size = len(view.weights) + 1
+    total = np.zeros((size, size + 2))
+    for start in range(0, len(at), 2000):
+        part = at[start:start + 2000]
+        x = np.zeros((len(part), size))
+        x[np.arange(len(part))[:, None], part] = 1.0
+        x[:, -1] = 1.0
+        p = sigmoid(view.weights[part].sum(axis=1) + view.intercept)
+        total += x.T @ np.column_stack([x * (p * (1 - p))[:, None], p - label[start:start + 2000], np.ones(len(part))])
+    return total
+
+
+def newton_step(view: View, real: np.ndarray, exchanged: np.ndarray) -> View:
+    """The view after one step on the sums of real labels and of those from the other view."""
+    n_real, n_exchanged = real[-1, -1], exchanged[-1, -1]
+    if not n_real or not n_exchanged:
+        return view
+    total = real + exchanged * min(1.0, EXCHANGED_WEIGHT * n_real / n_exchanged)
+    penalty = np.append(np.full(len(view.weights), L2), 1e-6)
+    now = np.append(view.weights, view.intercept)
+    now = now - np.linalg.solve(total[:, :-2] + np.diag(penalty), total[:, -2] + penalty * now)
+    return View(now[:-1], float(now[-1]))
+
+
+def exchanged_sums(views: list[View], sets: list[np.ndarray]) -> np.ndarray:
+    """The ``newton_sums`` of both views, one below the other, on the documents that the other view is sure about."""
+    odds = [v.log_odds(at) for v, at in zip(views, sets, strict=True)]
+    limit = np.log(CONFIDENT / (1 - CONFIDENT))
+    parts = []
+    for view, at, other in zip(views, sets, odds[::-1], strict=True):
+        sure = np.abs(other) >= limit
+        parts.append(newton_sums(view, at[sure], (other[sure] > 0).astype(float)))
+    width = max(p.shape[1] for p in parts)
+    return np.vstack([np.pad(p, ((0, 0), (0, width - p.shape[1]))) for p in parts])
+
+
+def co_train(text_at: np.ndarray, page_at: np.ndarray, label: np.ndarray, edges: np.ndarray,
+             exchange: Callable[[list[View]], np.ndarray], rounds: int = ROUNDS) -> QualityModel:
+    """Fit both views on labelled rows, then let them learn from each other.
+
+    ``exchange`` gives the ``exchanged_sums`` of two views over all unlabelled documents. Every fifth labelled
+    row is set aside to calibrate the views.
     """
-    known = np.flatnonzero(label >= 0)
-    aside, train, pool = known[::5], np.setdiff1d(known, known[::5]), np.flatnonzero(label < 0)
-    prior = float(np.log((label[known].sum() + 0.5) / (len(known) - label[known].sum() + 0.5)))
-    sets, sizes = (text_at, page_at), (len(edges) * BINS, _PAGE_FEATURES)
-    given = [np.full(len(label), -1.0), np.full(len(label), -1.0)]
-    views: list[View] = []
-    for _ in range(max(1, rounds)):
-        views = []
-        for at, features, pseudo in zip(sets, sizes, given, strict=True):
-            rows = np.concatenate([train, pool[pseudo[pool] >= 0]])
-            target = np.where(label[rows] >= 0, label[rows], pseudo[rows]).astype(float)
-            # A label from the other view counts half as much as a real one.
-            view = _fit_view(at[rows], target, np.where(label[rows] >= 0, 1.0, 0.5), features)
-            views.append(_calibrated(view, at[aside], label[aside].astype(float)))
-        if not len(pool):
-            break
-        for view, at, other in ((views[0], text_at, given[1]), (views[1], page_at, given[0])):
-            p = sigmoid(view.log_odds(at[pool]))
-            other[pool] = np.where(p >= CONFIDENT, 1.0, np.where(p <= 1 - CONFIDENT, 0.0, -1.0))
+    aside = np.arange(len(label)) % 5 == 0
+    prior = float(np.log((label.sum() + 0.5) / (len(label) - label.sum() + 0.5)))
+    sets, target = [text_at, page_at], label.astype(float)
+    views = [_calibrated(_fit_view(at[~aside], target[~aside], n), at[aside], target[aside])
+             for at, n in zip(sets, (len(edges) * BINS, _PAGE_FEATURES), strict=True)]
+    # Labels of one class only leave nothing to exchange.
+    for _ in range(rounds if 0 < label.sum() < len(label) else 0):
+        sums = exchange(views)
+        cut = len(views[0].weights) + 1
+        given = [sums[:cut, :cut + 2], sums[cut:, :len(sums) - cut + 2]]
+        views = [_calibrated(newton_step(v, newton_sums(v, at[~aside], target[~aside]), g), at[aside], target[aside])
+                 for v, at, g in zip(views, sets, given, strict=True)]
     return QualityModel(views[0], views[1], edges, prior)
 
 
@@ -129,18 +176,20 @@ def _page_matrix(lang: list, source: list, n_chars: list) -> np.ndarray:
     return np.array([page_numbers(*x) for x in zip(lang, source, n_chars, strict=True)], np.int64).reshape(-1, 3)
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, column: str = "quality", max_labelled: int = MAX_LABELLED,
-                max_pool: int = MAX_POOL) -> QualityModel:
-    """Fit on a bounded number of labelled documents and of others.
+def _positions(batch: pa.RecordBatch, names: tuple[str, str]) -> list[np.ndarray]:
+    """The feature positions of both views from columns of packed 16-bit numbers."""
+    return [np.frombuffer(b"".join(batch.column(n).to_pylist()), "<u2").reshape(batch.num_rows, -1).astype(np.int64) for n in names]
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame, column: str = "quality", max_labelled: int = MAX_LABELLED) -> QualityModel:
+    """Fit on a bounded number of labelled documents and on all documents without a label.
 
     A NULL label or id is no label; an id labelled twice counts with its smaller label. Without labels
     the model accepts every document.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col(column).isNotNull()).groupBy("doc_id").agg(
         F.min(column).cast("int").alias("label"))
-    pick = lambda rows, n: rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    pool = docs.select(F.col("doc_id")).where("doc_id is not null").join(known, "doc_id", "left_anti").distinct()
-    chosen = pick(known, max_labelled).unionByName(pick(pool, max_pool).withColumn("label", F.lit(-1)))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
 
     @F.arrow_udf("array<double>")
     def numbers(text: pa.Array) -> pa.Array:
@@ -152,7 +201,25 @@ def fit_quality(docs: DataFrame, labels: DataFrame, column: str = "quality", max
     x = np.array(rows["numbers"].to_pylist(), float).reshape(-1, width)
     edges = np.quantile(x, np.arange(1, BINS) / BINS, axis=0).T if len(x) else np.zeros((width, BINS - 1))
     page = _page_matrix(*(rows[c].to_pylist() for c in ("lang", "source", "n_chars")))
-    return co_train(_binned(x, edges), page, rows["label"].to_numpy(), edges)
+
+    @F.arrow_udf("struct<by_text: binary, by_page: binary>")
+    def features(text: pa.Array, lang: pa.Array, source: pa.Array, n_chars: pa.Array) -> pa.Array:
+        found = np.array([text_numbers(t) for t in each_text(text)], float).reshape(len(text), -1)
+        sets = _binned(found, edges), _page_matrix(lang.to_pylist(), source.to_pylist(), n_chars.to_pylist())
+        return pa.StructArray.from_arrays([pa.array([r.tobytes() for r in at.astype("<u2")], pa.binary()) for at in sets],
+                                          ["by_text", "by_page"])
+
+    unlabelled: list[DataFrame] = []
+
+    def exchange(views: list[View]) -> np.ndarray:
+        if not unlabelled:
+            found = docs.select("doc_id", features("text", "lang", "source", F.col("n_chars").cast("long")).alias("f"))
+            unlabelled.append(materialize(found.join(known, "doc_id", "left_anti").select("f.*")))
+        sizes = [len(v.weights) + 1 for v in views]
+        return sum_rows(unlabelled[0], lambda batch: exchanged_sums(views, _positions(batch, ("by_text", "by_page"))),
+                        (sum(sizes), max(sizes) + 2))
+
+    return co_train(_binned(x, edges), page, rows["label"].to_numpy(), edges, exchange)
 
 
 def quality_column(model: QualityModel, text: Column, lang: Column, source: Column, n_chars: Column) -> Column:

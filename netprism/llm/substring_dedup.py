@@ -20,7 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netprism.llm.common import as_bytes, byte_words, documents, index_words, map_batches, word_hashes
@@ -130,23 +131,30 @@ def repeated_anchors(docs: DataFrame, size: int) -> DataFrame:
                                          ["gram", "doc_id", "at"])
 
     rows = map_batches(docs, anchors, "gram long, doc_id long, at int")
-    first = (rows.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
-             .where("n > 1"))
-    return rows.join(first, "gram").groupBy("doc_id").agg(F.collect_list(F.struct(
+    # One shuffle gives both figures to every occurrence; a window over a frequent anchor spills.
+    same = Window.partitionBy("gram")
+    repeated = rows.select("*", F.count(F.lit(1)).over(same).alias("n"), F.min(F.struct("doc_id", "at")).over(same).alias("first")).where("n > 1")
+    return repeated.groupBy("doc_id").agg(F.collect_list(F.struct(
         "at", "gram", F.col("first.doc_id").alias("ref_doc"), F.col("first.at").alias("ref_at"), "n")).alias("marks"))
 
 
+def reading_copy(text_key: int, doc_id: int, copies: int) -> int:
+    """Which of the copies of a shard reads a document."""
+    return xxhash.xxh3_64_intdigest(b"%d %d" % (text_key, doc_id)) % copies
+
+
 def shard_texts(docs: DataFrame, marks: DataFrame, size: int) -> DataFrame:
     """The reference texts of each shard, and the texts that it has to read.
 
     Rows with ``reads`` 0 are references, one for each copy of the shard; with ``reads`` 1, texts to match.
+    Their ``words`` are compressed, because they are most of what is shuffled.
     """
 
     def cut(batch: pa.RecordBatch):
         texts = as_bytes(batch.column(1))
         owner, low, high, at, gram = window_anchors(texts, size)
         bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
-        out = []
+        pack, out = zstandard.ZstdCompressor(level=1).compress, []
         for i, (doc_id, text, marked) in enumerate(zip(batch.column(0).to_pylist(), texts, batch.column(2).to_pylist(), strict=True)):
             known = {(m["at"], m["gram"]): m for m in marked}
             part = slice(bounds[i], bounds[i + 1])
@@ -169,9 +177,11 @@ def shard_texts(docs: DataFrame, marks: DataFrame, size: int) -> DataFrame:
                     run = [shard, lo, hi, need]
                     runs.append(run)
             for (ref_doc, ref_part, reads), lo, hi, need in runs:
-                # References go to all copies of their shard, and a text to one that surely exists.
-                for copy in (key % need,) if reads else range(copies[ref_part]):
-                    out.append((ref_doc, ref_part, copy, reads, doc_id, key, lo, b" ".join(words[lo:hi + size])))
+                # References go to all copies of their shard, and a text to one that surely exists. The id
+                # takes part in the choice, so that exact copies of a text spread too.
+                data = pack(b" ".join(words[lo:hi + size]))
+                for copy in (reading_copy(key, doc_id, need),) if reads else range(copies[ref_part]):
+                    out.append((ref_doc, ref_part, copy, reads, doc_id, key, lo, data))
         types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
         columns = list(zip(*out, strict=True)) or [[]] * len(types)
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
@@ -189,13 +199,13 @@ def match_shards(texts: DataFrame, size: int) -> DataFrame:
     """
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, automaton = None, SuffixAutomaton()
+        shard, automaton, unpack = None, SuffixAutomaton(), zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
             for ref_doc, ref_part, copy, reads, doc_id, key, start, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if shard != (ref_doc, ref_part, copy):
                     shard, automaton = (ref_doc, ref_part, copy), SuffixAutomaton()
-                words = byte_words(data)
+                words = byte_words(unpack(data))
                 if not reads:
                     automaton.add(words, start)
                     continue

@@ -68,15 +68,36 @@ def test_quality_of_unseen_documents(labelled):
 def test_views_teach_each_other():
     """The page view has few labels of its own; the text view's sure labels show it the pattern."""
     rng = np.random.default_rng(1)
-    truth = rng.integers(0, 2, 600)
-    text = np.stack([truth * 8, np.full(600, quality.BINS)], axis=1)
-    page = np.stack([truth * 3, np.full(600, quality.SOURCE_GROUPS), np.full(600, quality.SOURCE_GROUPS + 64)], axis=1)
-    label = np.where(np.arange(600) < 40, truth, -1)
+    truth = rng.integers(0, 2, 3000)
+    text = np.stack([truth * 8, np.full(3000, quality.BINS)], axis=1)
+    page = np.stack([truth * 3, np.full(3000, quality.SOURCE_GROUPS), np.full(3000, quality.SOURCE_GROUPS + 64)], axis=1)
     edges = np.zeros((2, quality.BINS - 1))
-    alone, taught = (quality.co_train(text, page, label, edges, rounds=r).page.weights for r in (1, 4))
+    exchange = lambda views: quality.exchanged_sums(views, [text[200:], page[200:]])
+    alone, taught = (quality.co_train(text[:200], page[:200], truth[:200], edges, exchange, rounds=r).page.weights for r in (0, 4))
     assert abs(taught[3] - taught[0]) > abs(alone[3] - alone[0])
 
 
+def test_newton_steps_reach_the_fitted_minimum():
+    """Steps on summed rows end where the local fit of the same rows ends."""
+    rng = np.random.default_rng(2)
+    at = np.stack([rng.integers(0, 3, 400), 3 + rng.integers(0, 3, 400)], axis=1)
+    label = (rng.random(400) < 0.2 + 0.3 * (at[:, 0] == 1) + 0.3 * (at[:, 1] == 4)).astype(float)
+    fitted, view = quality._fit_view(at, label, 6), quality.View(np.zeros(6), 0.0)
+    for _ in range(8):
+        half = [quality.newton_sums(view, at[k::2], label[k::2]) for k in (0, 1)]
+        view = quality.newton_step(view, sum(half), np.pad([[1e-12]], ((6, 0), (8, 0))))
+    assert np.allclose(view.weights, fitted.weights, atol=0.02) and abs(view.intercept - fitted.intercept) < 0.02
+
+
+def test_every_unlabelled_document_is_asked(labelled, monkeypatch):
+    """The pool of the exchange is all documents without a label, whatever their number."""
+    docs, labels = labelled
+    asked = []
+    monkeypatch.setattr(quality, "sum_rows", lambda df, fn, shape: asked.append(df.count()) or np.zeros(shape))
+    quality.fit_quality(docs, labels.where("doc_id < 100"))
+    assert asked == [200] * quality.ROUNDS
+
+
 def made_up_key(rng: random.Random) -> str:
     return "AKIA" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", k=16))
 

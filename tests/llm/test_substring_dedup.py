@@ -55,6 +55,10 @@ def test_small_shards_and_copies_give_the_same_result(make_docs, monkeypatch):
     assert result(substring_dedup.remove_repeats(make_docs(rows))) == slow_removal(rows, 20)
 
 
+def test_copies_of_a_text_spread_over_the_copies_of_a_shard():
+    assert len({substring_dedup.reading_copy(12345, doc_id, 12) for doc_id in range(200)}) == 12
+
+
 def test_odd_rows(make_docs, odd_rows):
     out = [(r["doc_id"], r["n_words"], r["n_removed"]) for r in substring_dedup.remove_repeats(make_docs(odd_rows)).collect()]
     assert len(out) == len(odd_rows)
