@@ -7,6 +7,7 @@ one round, not the whole loop.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,31 +79,71 @@ def k_core(edges: DataFrame, keys: list[str], k: int) -> DataFrame:
     return current
 
 
-def greedy_clique(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """A large clique per graph by greedy growth from the highest-degree vertex.
+def first_largest_clique(near: dict[str, set[str]]) -> list[str]:
+    """The largest set of hosts that are all neighbours; of equal ones, the first in the order of hosts.
 
-    Start from the vertex of highest degree (ties by host); the candidates are its neighbours.
-    Each round adds the candidate with the most neighbours among the candidates (ties by host)
-    and keeps only candidates adjacent to it. Every clique found is maximal, not necessarily
-    maximum. Rounds equal the clique size; all graphs grow together.
+    Branch and bound: a branch ends when its hosts, coloured so that neighbours differ, have too few colours
+    to beat the best set so far.
     """
-    directed = cut_lineage(both_directions(edges, keys))
-    deg = directed.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("d"))
-    top_d = deg.groupBy(*keys).agg(F.max("d").alias("d"))
-    seed = (deg.join(top_d, [*keys, "d"]).groupBy(*keys).agg(F.min("v").alias("v")))
-    clique = cut_lineage(seed.withColumn("round", F.lit(0)))
-    cand = cut_lineage(directed.join(seed, [*keys, "v"]).select(*keys, F.col("u").alias("c")))
-    r = 0
-    while not cand.isEmpty():
-        r += 1
-        inner = (directed.join(cand.withColumnRenamed("c", "v"), [*keys, "v"])
-                 .join(cand.withColumnRenamed("c", "u"), [*keys, "u"]))
-        score = inner.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("s"))
-        allc = cand.withColumnRenamed("c", "v").join(score, [*keys, "v"], "left").fillna(0, ["s"])
-        top = allc.groupBy(*keys).agg(F.max("s").alias("s"))
-        pick = allc.join(top, [*keys, "s"]).groupBy(*keys).agg(F.min("v").alias("v"))
-        clique = cut_lineage(clique.unionByName(pick.withColumn("round", F.lit(r))))
-        nxt = (directed.join(pick, [*keys, "v"]).select(*keys, F.col("u").alias("c"))
-               .join(cand, [*keys, "c"], "left_semi"))
-        cand = cut_lineage(nxt)
-    return clique
+    hosts = sorted(near)
+    place = {h: i for i, h in enumerate(hosts)}
+    links = [sum(1 << place[u] for u in near[h]) for h in hosts]
+    best: list[int] = []
+
+    def colours(left: int) -> int:
+        n = 0
+        while left:
+            n, free = n + 1, left
+            while free:
+                i = (free & -free).bit_length() - 1
+                left &= ~(1 << i)
+                free &= ~(links[i] | 1 << i)
+        return n
+
+    # Each entry is a clique and the hosts that may still join it.
+    stack = [([], (1 << len(hosts)) - 1)]
+    while stack:
+        clique, left = stack.pop()
+        if len(clique) > len(best):
+            best = clique
+        if left and len(clique) + colours(left) > len(best):
+            i = (left & -left).bit_length() - 1
+            later = left & ~(1 << i)
+            stack += [(clique, later), ([*clique, i], later & links[i])]
+    return [hosts[i] for i in best]
+
+
+def largest_clique(edges: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, clique``: the largest fully connected set of hosts of each graph, as a sorted array.
+
+    Of several largest sets, the first in the order of hosts counts. Every edge leads from the host with fewer
+    neighbours to the one with more (ties by host), so that no host has more than sqrt(2 * edges) later
+    neighbours. Each host's later neighbours are searched on their own: the largest clique lies among those
+    of its first host.
+    """
+    degree = both_directions(edges, keys).groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("d"))
+    side = lambda end: degree.select(*keys, F.col("v").alias(end), F.struct("d", "v").alias(f"_{end}"))
+    ends = edges.select(*keys, "a", "b").join(side("a"), [*keys, "a"]).join(side("b"), [*keys, "b"])
+    onward = cut_lineage(ends.select(*keys, F.least("_a", "_b")["v"].alias("v"), F.greatest("_a", "_b")["v"].alias("u")))
+    # Written first: adaptive execution can then split the rows of a host that very many others lead to.
+    later = cut_lineage(onward.groupBy(*keys, "v").agg(F.collect_list("u").alias("later")))
+    theirs = later.select(*keys, F.col("v").alias("u"), F.col("later").alias("theirs"))
+    closed = (onward.join(theirs, [*keys, "u"], "left").join(later, [*keys, "v"])
+              .select(*keys, "v", "u", F.array_intersect("later", F.coalesce("theirs", F.array().cast("array<string>"))).alias("common")))
+
+    @F.arrow_udf("array<string>")
+    def search(links: pa.Array) -> pa.Array:
+        found = []
+        for row in links.to_pylist():
+            near: dict[str, set[str]] = {x["u"]: set() for x in row}
+            for x in row:
+                for other in x["common"]:
+                    near[x["u"]].add(other)
+                    near[other].add(x["u"])
+            found.append(first_largest_clique(near))
+        return pa.array(found, pa.list_(pa.string()))
+
+    sets = (closed.groupBy(*keys, "v").agg(F.collect_list(F.struct("u", "common")).alias("links"))
+            .select(*keys, F.array_sort(F.concat(search("links"), F.array("v"))).alias("clique")))
+    return (sets.groupBy(*keys).agg(F.min(F.struct((-F.size("clique")).alias("rank"), "clique")).alias("best"))
+            .select(*keys, "best.clique"))

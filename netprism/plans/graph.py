@@ -1,5 +1,5 @@
 """Host graph queries: daily adjacency, graph summaries, connected
-components, 3-cores and large cliques."""
+components, 3-cores and largest cliques."""
 
 from __future__ import annotations
 
@@ -79,9 +79,10 @@ def kcore_groups(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
 
 
 def large_clique(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A large fully connected host set per day (greedy growth), with the order hosts joined it."""
-    clique = G.greedy_clique(daily_edges(spark, base_dir), ["day"])
-    size = clique.groupBy("day").agg(F.count(F.lit(1)).alias("clique_size"))
-    return (clique.join(size, "day")
-            .select("day", F.col("v").alias("host"),
-                    F.col("round").cast("int").alias("position"), "clique_size"))
+    """The largest fully connected host set of each day, one row a host in the order of hosts.
+
+    Of several largest sets, the first in the order of hosts counts.
+    """
+    clique = G.largest_clique(daily_edges(spark, base_dir), ["day"])
+    return (clique.select("day", F.posexplode("clique").alias("position", "host"), F.size("clique").alias("clique_size"))
+            .select("day", "host", "position", "clique_size"))

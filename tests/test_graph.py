@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -98,5 +100,27 @@ def test_components_of_two_triangles(spark):
     assert comp2 == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "d"}
     core = G.k_core(df, ["g"], 3).collect()
     assert core == []
-    clique = {r.v for r in G.greedy_clique(df, ["g"]).collect()}
-    assert len(clique) == 3
+    assert [r.clique for r in G.largest_clique(df, ["g"]).collect()] == [["a", "b", "c"]]
+
+
+def _first_largest(hosts, edges):
+    """The first largest clique by trying every set of hosts."""
+    for size in range(len(hosts), 1, -1):
+        for group in combinations(hosts, size):
+            if all(pair in edges for pair in combinations(group, 2)):
+                return list(group)
+    return None
+
+
+def test_largest_clique_matches_all_subsets(spark):
+    rng, graphs = random.Random(4), {}
+    for g in range(12):
+        hosts = [f"h{i}" for i in range(rng.randint(2, 10))]
+        share = rng.choice([0.3, 0.6, 0.9])
+        edges = {pair for pair in combinations(hosts, 2) if rng.random() < share}
+        if edges:
+            graphs[g] = (hosts, edges)
+    df = spark.createDataFrame([(g, *pair) for g, (_, edges) in graphs.items() for pair in edges], "g int, a string, b string")
+    got = {r.g: r.clique for r in G.largest_clique(df, ["g"]).collect()}
+    assert got == {g: _first_largest(*graph) for g, graph in graphs.items()}
+    assert G.largest_clique(df.limit(0), ["g"]).count() == 0
