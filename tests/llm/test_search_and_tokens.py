@@ -51,6 +51,18 @@ def test_search_reads_more_of_many_lists(spark, monkeypatch):
     assert np.mean([len(found[q] & set(v)) / 20 for q, v in nearest(x, np.arange(4000), 20).items()]) >= 0.9
 
 
+def test_search_counts_repeated_ids_once(spark):
+    # Every id has three rows, two of them equal, and a query's neighbours share one list.
+    rng = np.random.default_rng(3)
+    x = 5 * rng.normal(size=(20, 8))[np.arange(1000) % 20] + 0.1 * rng.normal(size=(1000, 8))
+    rows = [(i, (scale * v).tolist()) for i, v in enumerate(x) for scale in (1.0, 1.0, 0.999)]
+    found: dict[int, set[int]] = {}
+    for r in vector_search.nearest_by_product(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, 20).collect():
+        found.setdefault(r["query_id"], set()).add(r["vec_id"])
+    assert {len(v) for v in found.values()} == {20}
+    assert np.mean([len(found[q] & set(v)) / 20 for q, v in nearest(x, np.arange(1000), 20).items()]) >= 0.95
+
+
 def test_search_with_ties_and_unusable_vectors(spark):
     good = [(i, [1.0, float(i // 10)]) for i in range(60)]
     bad = [(60, None), (80, [0.0, 0.0]), (100, [float("nan"), 1.0]), (120, [None, 1.0]), (140, [float("inf"), 1.0]), (None, [1.0, 1.0]), (160, [1.0])]
