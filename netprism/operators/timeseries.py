@@ -123,13 +123,15 @@ def ols_fit(df: DataFrame, keys: list[str], y: str, xcols: list[str], intercept:
     complete = " AND ".join(["_y IS NOT NULL"] + [f"_x{i} IS NOT NULL" for i in range(k)])
     key_list = ", ".join(f"`{c}`" for c in keys)
     key_prefix = key_list + ", " if keys else ""
+    # Nested selects, not WITH: a plan that reads a fit twice could lose the named parts while being optimized.
     statement = f"""
-        WITH p AS (SELECT {key_prefix}posexplode(if({complete}, array({", ".join(products)}), NULL)) AS (_pos, _v)
-                   FROM {{src}}),
-        s AS (SELECT {key_prefix}_pos, sum(_v) AS _v, count(1) AS m FROM p GROUP BY {key_prefix}_pos)
         SELECT {key_prefix}transform(array_sort(collect_list(struct(_pos, _v))), e -> e._v) AS _sums,
                coalesce(max(m), 0) AS m
-        FROM s {"GROUP BY " + key_list if keys else ""}"""
+        FROM (SELECT {key_prefix}_pos, sum(_v) AS _v, count(1) AS m
+              FROM (SELECT {key_prefix}posexplode(if({complete}, array({", ".join(products)}), NULL)) AS (_pos, _v)
+                    FROM {{src}})
+              GROUP BY {key_prefix}_pos)
+        {"GROUP BY " + key_list if keys else ""}"""
     packed = df.sparkSession.sql(statement, src=prepared)
     key_fields = [f for f in packed.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + OLS_SCHEMA_FIELDS)

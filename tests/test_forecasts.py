@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import types as T
 
 from netprism.operators import forecasting as FC
+from netprism.operators import timeseries as TS
+from netprism.plans import forecasts
 
 
 def _series_df(spark, ys):
@@ -66,3 +68,16 @@ def test_smooth_level_tracks_a_step(spark):
     out = df.groupBy("k").applyInPandas(FC.smooth_level_rows(["k"]), schema).orderBy("t").collect()
     assert out[-1].level == pytest.approx(10.0, abs=0.5)
     assert out[-1].alpha > 0.5
+
+
+def test_seasonal_forecast_of_fits_read_twice(spark, monkeypatch):
+    # A made-up hourly series with a daily season.
+    rng = np.random.default_rng(8)
+    y = 0.5 + 0.2 * np.sin(np.arange(672) * np.pi / 12) + 0.05 * rng.normal(size=672)
+    series = _series_df(spark, [y]).selectExpr("k AS series", "t", "timestamp_ntz'2026-03-02 00:00:00' + make_dt_interval(0, t - 1) AS hour", "y")
+    # Whether named parts get lost depends on their numbers in the session, so the plan must hold none.
+    assert "CTE" not in TS.ols_fit(series, ["series"], "y", ["t"])._jdf.queryExecution().analyzed().toString()
+    monkeypatch.setattr(forecasts, "entropy_series", lambda *_: series)
+    rows = forecasts.sarimax_entropy_forecast(spark, "").collect()
+    assert len(rows) == 168
+    assert np.mean([abs(r["yhat"] - r["actual"]) for r in rows]) < 0.12
