@@ -1,10 +1,11 @@
 """Exact k-nearest neighbours that leave out groups too far away to matter.
 
-A few points serve as pivots, and every point belongs to the group of its nearest pivot. Compared with
-a part of its own group first, a point knows how far its k-th neighbour is at most. By the triangle inequality no
-point of a group is nearer than the distance to the group's pivot less the group's radius, so only groups within
-reach are read. Large groups, and the points that visit them, are dealt to several tasks. No pair rows are emitted
-and nothing but the pivots and the groups' sizes passes through the driver.
+A few points serve as pivots, and every point belongs to the group of its nearest pivot. Groups are stored as blocks
+of a bounded number of points. A task keeps its own blocks and reads all others one after the other from where they are
+stored, so no point is shuffled more often in a larger table. A block is compared with itself first; from then on each
+point knows how far its k-th neighbour is at most. By the triangle inequality no point of a block is nearer than the
+distance to the block's pivot less the block's radius, so only points within reach are compared. Nothing but the pivots
+and the groups' sizes passes through the driver.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from netprism.operators.relational import materialize
 
-#: Points of one task on either side, and pivots at most.
+#: Points of one block, and pivots at most.
 TASK_POINTS, MAX_PIVOTS = 2000, 1024
 
 NEAREST = pa.schema([("id", pa.int64()), ("nid", pa.int64()), ("dist", pa.float64()), ("nlabel", pa.int32())])
@@ -54,6 +55,33 @@ def nearest_of(asked: pa.Table, held: pa.Table, k: int) -> pa.Table:
     return pa.concat_tables(parts)
 
 
+def _packed(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(data: bytes) -> pa.Table:
+    return pa.ipc.open_stream(data).read_all()
+
+
+def _first_of_each(found: pa.Table, k: int) -> pa.Table:
+    """The ``k`` nearest rows of each ``id``, in order of id, distance and neighbour."""
+    order = np.lexsort((found["nid"].to_numpy(), found["dist"].to_numpy(), found["id"].to_numpy()))
+    ids = found["id"].to_numpy()[order]
+    return found.take(pa.array(order[np.arange(len(ids)) - np.searchsorted(ids, ids) < k])).combine_chunks()
+
+
+def _known(found: pa.Table, ids: np.ndarray, k: int) -> np.ndarray:
+    """How far the ``k``-th neighbour of each of ``ids`` is at most, by what ``_first_of_each`` returned."""
+    have = found["id"].to_numpy()
+    first, end = np.searchsorted(have, ids), np.searchsorted(have, ids, side="right")
+    out, full = np.full(len(ids), np.inf), end - first >= k
+    out[full] = found["dist"].to_numpy()[end[full] - 1]
+    return out
+
+
 def knn_candidates(points: DataFrame, k: int = 5) -> DataFrame:
     """``id, nid, dist, nlabel, rank``: the k nearest other points of each point (ties by id).
 
@@ -64,68 +92,61 @@ def knn_candidates(points: DataFrame, k: int = 5) -> DataFrame:
     sample = points.orderBy(F.xxhash64("id"), "id").limit(pivots).select("vec").toArrow()
     if not sample.num_rows:
         return points.selectExpr("id", "id nid", "0D dist", "label nlabel", "1 rank")
-    centres = _matrix(sample["vec"])
+    centres, block_points = _matrix(sample["vec"]), TASK_POINTS
 
-    def assign(batches):
-        for batch in batches:
-            dist = np.sqrt(_squares(_matrix(batch.column(2)), centres))
-            near = dist.argmin(1)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(near.astype(np.int32)), pa.array(dist.min(1))], ["id", "label", "vec", "group", "off"])
-
-    columns = "id long, label int, vec array<double>"
-    grouped = materialize(points.mapInArrow(assign, f"{columns}, group int, off double"))
-    size, radius = np.zeros(len(centres), np.int64), np.zeros(len(centres))
-    for r in grouped.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.max("off").alias("radius")).collect():
-        size[r["group"]], radius[r["group"]] = r["n"], r["radius"]
-    parts = -(-size // TASK_POINTS)
-
-    def reached(batch: pa.RecordBatch) -> np.ndarray:
+    def nearest_pivot(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         dist = np.sqrt(_squares(_matrix(batch.column("vec")), centres))
-        known = batch.column("known").to_numpy(zero_copy_only=False)[:, None]
-        return (dist - radius <= known * (1 + 1e-6) + 1e-6) & (size > 0)
+        return dist.argmin(1), dist.min(1)
 
-    def visits(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(centres), dtype=np.int32)), pa.array(reached(batch).sum(0))], ["group", "n"])
-
-    def keyed(batch: pa.RecordBatch, row, group, part, block) -> pa.RecordBatch:
-        keys = [pa.array(np.asarray(a).astype(np.int32)) for a in (group, part, block)]
-        taken = batch.select(["id", "label", "vec"]).take(pa.array(row))
-        return pa.RecordBatch.from_arrays([*keys, *taken.columns], ["group", "part", "block", "id", "label", "vec"])
-
-    def compare(asked: DataFrame, deal_asked, blocks: np.ndarray) -> DataFrame:
-        def deal_held(batches):
-            for batch in batches:
-                group, ids = batch.column("group").to_numpy(), batch.column("id").to_numpy()
-                row = np.repeat(np.arange(len(ids)), blocks[group])
-                yield keyed(batch, row, group[row], ids[row] % parts[group[row]], np.arange(len(row)) - np.searchsorted(row, row))
-
-        schema, key = f"group int, part int, block int, {columns}", ["group", "part", "block"]
-        hits = asked.mapInArrow(deal_asked, schema).groupBy(*key).cogroup(grouped.mapInArrow(deal_held, schema).groupBy(*key)).applyInArrow(
-            lambda a, h: nearest_of(a, h, k), "id long, nid long, dist double, nlabel int")
-        return hits.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("dist", "nid"))).where(F.col("rank") <= k)
-
-    def stay(batches):
+    def count(batches):
         for batch in batches:
-            group, ids = batch.column("group").to_numpy(), batch.column("id").to_numpy()
-            yield keyed(batch, np.arange(len(ids)), group, ids % parts[group], np.zeros(len(ids)))
+            size = np.bincount(nearest_pivot(batch)[0], minlength=len(centres))
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(size), dtype=np.int32)), pa.array(size)], ["group", "n"])
 
-    near = compare(grouped, stay, np.ones(len(centres), np.int64)).where(F.col("rank") == k).select("id", F.col("dist").alias("known"))
-    asked = materialize(grouped.join(near, "id", "left").fillna(float("inf"), ["known"]))
-    visitors = np.zeros(len(centres), np.int64)
-    for r in asked.mapInArrow(visits, "group int, n long").groupBy("group").agg(F.sum("n").alias("n")).collect():
-        visitors[r["group"]] = r["n"]
-    blocks = np.maximum(1, -(-visitors // TASK_POINTS))
+    parts = np.ones(len(centres), np.int64)
+    for r in points.mapInArrow(count, "group int, n long").groupBy("group").agg(F.sum("n").alias("n")).collect():
+        parts[r["group"]] = max(1, -(-r["n"] // block_points))
 
-    def go(batches):
+    def assign(batches):
         for batch in batches:
-            row, group = np.nonzero(reached(batch))
-            copies = parts[group]
-            block = batch.column("id").to_numpy()[row] // 64 % blocks[group]
-            at = np.repeat(np.arange(len(row)), copies)
-            yield keyed(batch, row[at], group[at], np.arange(len(at)) - np.searchsorted(at, at), block[at])
-
-    return compare(asked, go, blocks)
+            group, off = nearest_pivot(batch)
+            part = batch.column("id").to_numpy() % parts[group]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(group.astype(np.int32)), pa.array(part.astype(np.int32)), pa.array(off)],
+                                             ["id", "label", "vec", "group", "part", "off"])
+
+    def pack(table: pa.Table) -> pa.Table:
+        return pa.table({"group": table["group"][:1], "part": table["part"][:1], "radius": [table["off"].to_numpy().max()],
+                         "points": pa.array([_packed(table.select(["id", "label", "vec"]))], pa.binary())})
+
+    blocks = materialize(points.mapInArrow(assign, "id long, label int, vec array<double>, group int, part int, off double")
+                         .groupBy("group", "part").applyInArrow(pack, "group int, part int, radius double, points binary"))
+
+    def search(pairs):
+        best: dict[tuple[int, int], pa.Table] = {}
+        for own, other in pairs:
+            key, asked = (own["group"], own["part"]), _unpacked(own["points"])
+            if key not in best:
+                best[key] = _first_of_each(nearest_of(asked, asked, k), k)
+            if key == (other["group"], other["part"]):
+                continue
+            off = np.sqrt(_squares(_matrix(asked["vec"]), centres[other["group"], None]))[:, 0]
+            reached = off - other["radius"] <= _known(best[key], asked["id"].to_numpy(), k) * (1 + 1e-6) + 1e-6
+            if reached.any():
+                near = nearest_of(asked.filter(pa.array(reached)), _unpacked(other["points"]), k)
+                best[key] = _first_of_each(pa.concat_tables([best[key], near]), k)
+        for found in best.values():
+            yield (_packed(found),)
+
+    def unpack(batches):
+        for batch in batches:
+            for found in batch.column(0).to_pylist():
+                yield from _unpacked(found).to_batches()
+
+    # One partition holds all blocks, but a task reads it as a stream.
+    pairs = blocks.repartition(int(parts.sum())).rdd.cartesian(blocks.coalesce(1).rdd)
+    hits = points.sparkSession.createDataFrame(pairs.mapPartitions(search), "found binary").mapInArrow(
+        unpack, "id long, nid long, dist double, nlabel int")
+    return hits.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy("dist", "nid"))).where(F.col("rank") <= k)
 
 
 def majority_vote(cands: DataFrame) -> DataFrame:

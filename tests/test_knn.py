@@ -37,3 +37,13 @@ def test_equals_plain_search_and_skips_far_groups(spark, monkeypatch):
     few = knn.knn_candidates(df.limit(3), 5).collect()
     assert len(few) == 6 and {r["rank"] for r in few} == {1, 2}
     assert knn.knn_candidates(df.limit(0), 5).count() == 0
+
+
+def test_points_without_groups_are_not_dealt_to_every_block(spark, monkeypatch):
+    # Nothing can be left out here, so dealing points out would copy each of them once for every block.
+    monkeypatch.setattr(knn, "TASK_POINTS", 40)
+    x, ids = np.random.default_rng(6).normal(size=(400, 24)), np.arange(400)
+    df = spark.createDataFrame([(int(i), v.tolist(), 1) for i, v in zip(ids, x, strict=True)], "id long, vec array<double>, label int")
+    out = knn.knn_candidates(df, 5)
+    assert "CoGroup" not in out._jdf.queryExecution().analyzed().toString()
+    assert sorted((r["id"], r["nid"], r["rank"]) for r in out.collect()) == plain(x, ids, 5)
